@@ -65,6 +65,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc_dir = spark.sparkContext.getCheckpointDir()
         if sc_dir:
             root = os.path.dirname(sc_dir.rstrip("/"))
+    if not root and spark.sparkContext.master.startswith("local"):
+        # Single-machine session: the local disk is the shared folder.
+        root = _local_root()
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder "
                            "that every executor can read and write")
@@ -73,6 +77,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_LOCAL_ROOT: list[str] = []
+
+
+def _local_root() -> str:
+    if not _LOCAL_ROOT:
+        import tempfile
+        _LOCAL_ROOT.append(tempfile.mkdtemp(prefix="run-"))
+    return _LOCAL_ROOT[0]
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use ``fallback`` as checkpoint folder only when the session names none."""
     try:

@@ -63,7 +63,7 @@ def _norm(v):
     try:
         import numpy as np
         import pandas as pd
-        if v is pd.NaT:
+        if v is pd.NaT or v is pd.NA:
             return None
         if isinstance(v, (np.floating,)):
             return None if np.isnan(v) else float(v)
@@ -103,13 +103,12 @@ def assert_same_rows(spark_df, expected_pdf, keys, columns=None):
 
     columns = columns or list(spark_df.columns)
     got = spark_df.select(*columns).toPandas()
-    exp = expected_pdf[columns]
+    exp = expected_pdf[columns].copy()
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
-    if "ts" in keys or any(pd.api.types.is_datetime64_any_dtype(got[k]) for k in keys):
-        for k in keys:
-            for frame in (got, exp):
-                if pd.api.types.is_datetime64_any_dtype(frame[k]) and frame[k].dt.tz is not None:
-                    frame[k] = frame[k].dt.tz_convert("UTC").dt.tz_localize(None)
+    for frame in (got, exp):
+        for k in columns:
+            if pd.api.types.is_datetime64_any_dtype(frame[k]) and frame[k].dt.tz is not None:
+                frame[k] = frame[k].dt.tz_convert("UTC").dt.tz_localize(None)
     got = got.sort_values(keys, na_position="last").reset_index(drop=True)
     exp = exp.sort_values(keys, na_position="last").reset_index(drop=True)
     for col in columns:
