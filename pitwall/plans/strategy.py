@@ -8,7 +8,7 @@ from pitwall.operators import strategy as st
 from pitwall.sources.tables import read_table
 
 # Recorded laps with logged aggression, stint tire age, stops and modelled time (DuckDB).
-STINT_COST_SQL = r"""
+_STINT_BASE_SQL = r"""
 WITH laps AS (
   SELECT race_id, NUMBER, LAP_NUMBER,
          bool_or(coalesce(regexp_replace(PIT_TIME, '^\s+|\s+$', '', 'g') <> '', false)) AS pitted,
@@ -41,8 +41,13 @@ SELECT race_id, NUMBER, LAP_NUMBER, pitted, aggression, tire_age, stops, model_l
 FROM v
 """
 
+STINT_COST_SQL = f"""
+SELECT race_id, NUMBER, LAP_NUMBER, pitted, aggression, tire_age, stops, model_lap_time, running_time
+FROM ({_STINT_BASE_SQL}) c
+"""
+
 LAP_REWARDS_SQL = f"""
-WITH c AS ({STINT_COST_SQL}), r AS (
+WITH c AS ({_STINT_BASE_SQL}), r AS (
   SELECT *, lag(POSITION) OVER w AS prev_pos, lead(LAP_NUMBER) OVER w IS NULL AS is_last
   FROM c WINDOW w AS (PARTITION BY race_id, NUMBER ORDER BY LAP_NUMBER)
 )
@@ -58,7 +63,7 @@ FROM r
 """
 
 RACE_STATE_FEATURES_SQL = f"""
-WITH c AS ({STINT_COST_SQL})
+WITH c AS ({_STINT_BASE_SQL})
 SELECT race_id, NUMBER, LAP_NUMBER,
        [LAP_NUMBER / 30.0::DOUBLE, 0.0::DOUBLE, tire_age / 20.0::DOUBLE, POSITION / 25.0::DOUBLE,
         0.0::DOUBLE, (stops - CAST(pitted AS INTEGER)) / 3.0::DOUBLE] AS state
