@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.session import ship_library
+
 
 def init_params(sizes: list[int], seed: int) -> list[np.ndarray]:
     """He-initialised weights and zero biases, as a flat list [W0, b0, W1, b1, ...]."""
@@ -144,6 +146,7 @@ def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
     ``(round, train_mse, val_mse)`` per round.
     """
     spark = data.sparkSession
+    ship_library(spark)
     params = init if init is not None else init_params(sizes, seed)
     best, best_loss, stale, history = params, np.inf, 0, []
     for rnd in range(1, rounds + 1):
@@ -197,6 +200,9 @@ def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
 
 def predict_udf(params: list[np.ndarray], sc) -> callable:
     """Pandas UDF mapping an array<double> input column to an array<double> output."""
+    from pyspark.sql import SparkSession
+
+    ship_library(SparkSession.getActiveSession())
     blob = sc.broadcast(pack(params))
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
