@@ -133,6 +133,24 @@ def dataset_key(source: str) -> str:
     return f"{base}-{digest}"
 
 
+_CODE_VERSION: list[str] = []
+
+
+def code_version() -> str:
+    """Short digest of this package's source: results of different code never share a folder."""
+    if not _CODE_VERSION:
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        digest = hashlib.sha1()
+        for folder, _, files in sorted(os.walk(pkg_dir)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    with open(os.path.join(folder, name), "rb") as fh:
+                        digest.update(name.encode())
+                        digest.update(fh.read())
+        _CODE_VERSION.append(digest.hexdigest()[:10])
+    return _CODE_VERSION[0]
+
+
 def output_path(spark: SparkSession, source: str, *parts: str) -> str:
-    """Folder for a stored result derived from the tables in ``source``."""
-    return "/".join([checkpoint_root(spark), "pitwall", dataset_key(source), *parts])
+    """Folder for a stored result derived from the tables in ``source`` by this code version."""
+    return "/".join([checkpoint_root(spark), "pitwall", code_version(), dataset_key(source), *parts])
