@@ -37,28 +37,31 @@ def quarantined_readings(readings: DataFrame) -> DataFrame:
 
 
 def parsed_channel_values(readings: DataFrame, channels=CHANNELS) -> DataFrame:
-    """Usable readings of the wanted channels whose value parses as a finite number."""
+    """Usable readings of the wanted channels with ``value``, the parsed number or null."""
     keys_present = F.lit(True)
     for key in READING_KEYS:
         keys_present = keys_present & F.col(key).isNotNull()
     return (readings.where(keys_present & F.col("telemetry_name").isin(list(channels)))
             .select(*INSTANT_KEYS, "seq", "telemetry_name",
-                    parse_number("telemetry_value").alias("value"))
-            .where(F.col("value").isNotNull()))
+                    parse_number("telemetry_value").alias("value")))
 
 
 def pivot_readings(values: DataFrame, channels=CHANNELS) -> DataFrame:
-    """One row per instant; each channel holds its parsed value with the smallest ``seq``.
-
-    ``min(struct(seq, value))`` picks the earliest reading and ignores the
-    rows of other channels (null structs), so re-deliveries of a reading
-    (same ``seq``) change nothing and the result does not depend on row order.
+    """One row per instant with a parsed value; each channel holds its parsed value with the smallest ``seq``.
+
+    ``min_by(value, seq)`` over the instant's parsed readings of that channel
+    (the ordering is null for every other row, and null orderings are skipped)
+    keeps the earliest reading, so re-deliveries (same ``seq``) change nothing
+    and the result does not depend on row order. All aggregates have
+    fixed-width buffers, so Spark plans a hash aggregation with a map-side
+    partial step.
     """
-    picks = [F.min(F.when(F.col("telemetry_name") == F.lit(c), F.struct("seq", "value"))).alias(c)
+    parsed = F.col("value").isNotNull()
+    picks = [F.min_by("value", F.when(parsed & (F.col("telemetry_name") == F.lit(c)), F.col("seq"))).alias(c)
              for c in channels]
-    wide = values.groupBy(*INSTANT_KEYS).agg(F.min("seq").alias("seq"), *picks)
-    return wide.select("race_id", "vehicle_id", "lap", F.col("timestamp").alias("ts"), "seq",
-                       *[F.col(f"{c}.value").alias(c) for c in channels])
+    wide = (values.groupBy(*INSTANT_KEYS).agg(F.min(F.when(parsed, F.col("seq"))).alias("seq"), *picks)
+            .where(F.col("seq").isNotNull()))
+    return wide.select("race_id", "vehicle_id", "lap", F.col("timestamp").alias("ts"), "seq", *channels)
 
 
 def vehicle_number_map(readings: DataFrame) -> DataFrame:

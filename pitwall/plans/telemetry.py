@@ -166,9 +166,8 @@ def expert_vehicles(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
 
 def sector_driving_profile(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
     """How the fastest vehicles of each race drive each sector."""
-    wide = wide_telemetry(spark, source)
-    feats = feat.driving_features(wide)
-    experts = lp.expert_vehicles(wide, read_table(spark, source, "race_results"), n)
+    feats = features_of(spark, source)
+    experts = lp.expert_vehicles(feats, read_table(spark, source, "race_results"), n)
     return lp.sector_driving_profile(feats, experts)
 
 
