@@ -100,6 +100,18 @@ SELECT r.race_id, r.vehicle_id, r.vehicle_number, r.avg_speed, r.max_speed, r.sp
 FROM ranked r LEFT JOIN k ON r.race_id = k.race_id
 """
 
+# Quarantined readings per race and first missing key (DuckDB).
+READING_QUARANTINE_REPORT_SQL = """
+WITH r AS (
+  SELECT race_id, CASE WHEN race_id IS NULL THEN 'null_race_id' WHEN vehicle_id IS NULL THEN 'null_vehicle_id'
+                       WHEN lap IS NULL THEN 'null_lap' WHEN "timestamp" IS NULL THEN 'null_timestamp'
+                       WHEN telemetry_name IS NULL THEN 'null_telemetry_name' END AS reject_reason
+  FROM telemetry_readings
+)
+SELECT race_id, reject_reason, count(*) AS readings FROM r WHERE reject_reason IS NOT NULL
+GROUP BY race_id, reject_reason
+"""
+
 # Sector profile of each race's expert vehicles (DuckDB).
 SECTOR_DRIVING_PROFILE_SQL = f"""
 WITH feats AS ({DRIVING_FEATURES_SQL}), experts AS ({EXPERT_VEHICLES_SQL})
@@ -171,7 +183,7 @@ def sector_driving_profile(spark: SparkSession, source: str, n: int = 5) -> Data
     return lp.sector_driving_profile(feats, experts)
 
 
-def quarantine_count(spark: SparkSession, source: str) -> DataFrame:
-    """Count of quarantined readings per reason (for monitoring ingest quality)."""
+def reading_quarantine_report(spark: SparkSession, source: str) -> DataFrame:
+    """Readings quarantined at ingest per race and reason, to monitor the quality of the feed."""
     return (rs.quarantined_readings(readings(spark, source))
-            .groupBy("reject_reason").agg(F.count(F.lit(1)).alias("readings")))
+            .groupBy("race_id", "reject_reason").agg(F.count(F.lit(1)).alias("readings")))
