@@ -97,6 +97,14 @@ def ingest_telemetry(readings: DataFrame, channels=CHANNELS) -> DataFrame:
     return out.select("race_id", "vehicle_id", "vehicle_number", "lap", "ts", "seq", *channels)
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """All rows of several reading batches (UNION ALL), columns aligned by name, missing ones null."""
+    out = batches[0]
+    for more in batches[1:]:
+        out = out.unionByName(more, allowMissingColumns=True)
+    return out
+
+
 def instant_hash_fraction(seed: int, keys=INSTANT_KEYS) -> Column:
     """Uniform value in [0, 1) from the instant's key values and a seed."""
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
