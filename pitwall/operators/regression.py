@@ -89,7 +89,7 @@ def fit_imitation(dataset: DataFrame, states: list[str], actions: list[str],
     action_scaler = fit_scaler(train, actions)
     rows = data.select(scaled(states, state_scaler).alias("x"),
                        scaled(actions, action_scaler).alias("y"), "split")
-    rows = rows.repartition(_partitions(rows), F.xxhash64("x")).checkpoint(eager=True)
+    rows = rows.repartition(train_partitions(rows), F.xxhash64("x")).checkpoint(eager=True)
     sizes = [len(states), *hidden, len(actions)]
     params, history = mlp.fit(rows, sizes, rounds, patience, 1, batch, lr, seed, dropout)
     model = ImitationModel(params, states, actions, state_scaler, action_scaler,
@@ -98,8 +98,14 @@ def fit_imitation(dataset: DataFrame, states: list[str], actions: list[str],
     return model, metrics
 
 
-def _partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+# Training tasks per round. Each returns one weight vector to the driver, so
+# this caps what the driver receives per round at this many model copies.
+MAX_TRAIN_PARTITIONS = 64
+
+
+def train_partitions(df: DataFrame) -> int:
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    return max(1, min(shuffle, MAX_TRAIN_PARTITIONS))
 
 
 def regression_split_metrics(rows: DataFrame, params) -> DataFrame:
@@ -154,7 +160,7 @@ def fit_sequence(dataset: DataFrame, features: list[str], window: int = 10, hidd
     rows = data.select(model.scaled_window(F.col("window")).alias("x"),
                        F.array((F.col("target") - F.lit(tm)) / F.lit(ts)).alias("y"),
                        "split", "target")
-    rows = rows.repartition(_partitions(rows), F.xxhash64("x")).checkpoint(eager=True)
+    rows = rows.repartition(train_partitions(rows), F.xxhash64("x")).checkpoint(eager=True)
     sizes = [window * len(features), *hidden, 1]
     params, history = mlp.fit(rows.select("x", "y", "split"), sizes, rounds, patience, 1, batch, lr,
                               seed, 0.0, clip_norm)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import mlp
 from pitwall.operators import policy as pl
 from pitwall.operators import strategy as st
+from pitwall.operators.regression import train_partitions
 from pitwall.session import output_path
 from pitwall.sources import models as store
 from pitwall.sources.tables import read_table
@@ -43,6 +44,7 @@ def fit_value_start(data: DataFrame, hidden=HIDDEN, rounds: int = 30, seed: int
     rows = data.select(F.col("state").alias("x"),
                        F.array((F.col("return") - F.lit(m)) / F.lit(s)).alias("y"),
                        F.lit("train").alias("split"))
+    rows = rows.repartition(train_partitions(rows), F.xxhash64("x"))
     params, _ = mlp.fit(rows, [6, *hidden, 1], rounds=rounds, patience=10, batch=64, seed=seed)
     params = [p.copy() for p in params]
     params[-2] = params[-2] * s
