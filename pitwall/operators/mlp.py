@@ -92,13 +92,18 @@ def _clip_norm(grads, max_norm):
 
 
 def local_adam(params, x, y, epochs: int, batch: int, lr: float, seed: int,
-               dropout: float = 0.0, clip_norm: float | None = None):
-    """Mini-batch Adam on one task's rows, starting from ``params``."""
+               dropout: float = 0.0, clip_norm: float | None = None, state=None):
+    """Mini-batch Adam on some of a task's rows, starting from ``params``.
+
+    ``state`` carries the optimizer moments from the task's previous batch;
+    returns the new parameters and state.
+    """
     rng = np.random.default_rng(seed)
     params = [p.copy() for p in params]
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
-    b1, b2, eps, t = 0.9, 0.999, 1e-8, 0
+    if state is None:
+        state = ([np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0)
+    m, v, t = state
+    b1, b2, eps = 0.9, 0.999, 1e-8
     n = len(x)
     n_hidden = len(params) // 2 - 1
     for _ in range(epochs):
@@ -120,13 +125,13 @@ def local_adam(params, x, y, epochs: int, batch: int, lr: float, seed: int,
                 mh = m[k] / (1 - b1 ** t)
                 vh = v[k] / (1 - b2 ** t)
                 params[k] -= lr * mh / (np.sqrt(vh) + eps)
-    return params
+    return params, (m, v, t)
 
 
 ROUND_SCHEMA = T.StructType([
     T.StructField("n_train", T.LongType()), T.StructField("sse_train", T.DoubleType()),
     T.StructField("n_val", T.LongType()), T.StructField("sse_val", T.DoubleType()),
-    T.StructField("weights", T.BinaryType()),
+    T.StructField("rows", T.LongType()), T.StructField("weights", T.BinaryType()),
 ])
 
 
@@ -156,24 +161,30 @@ def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
             from pyspark import TaskContext
 
             weights = unpack(blob.value)
-            frames = list(batches)
-            pdf = pd.concat(frames) if frames else pd.DataFrame(columns=["x", "y", "split"])
-            train = pdf[pdf["split"] == "train"]
-            val = pdf[pdf["split"] != "train"]
-            xt, yt = _frame_xy(train)
-            xv, yv = _frame_xy(val)
-            sse_t = float(((predict(weights, xt) - yt) ** 2).sum()) if len(xt) else 0.0
-            sse_v = float(((predict(weights, xv) - yv) ** 2).sum()) if len(xv) else 0.0
-            out = None
-            if len(xt):
-                pid = TaskContext.get().partitionId()
-                new = local_adam(weights, xt, yt, local_epochs, batch, lr,
-                                 seed * 1_000_003 + rnd * 1009 + pid, dropout, clip_norm)
-                out = pack([p * len(xt) for p in new])
-            yield pd.DataFrame({"n_train": [len(xt) * max(1, yt.shape[1] if len(yt) else 1)],
-                                "sse_train": [sse_t],
-                                "n_val": [len(xv) * max(1, yv.shape[1] if len(yv) else 1)],
-                                "sse_val": [sse_v], "weights": [out]})
+            pid = TaskContext.get().partitionId()
+            local = weights
+            opt = None
+            n_t = n_v = rows_t = 0
+            sse_t = sse_v = 0.0
+            # one pass over the task's Arrow batches: memory holds one batch at a time
+            for j, pdf in enumerate(batches):
+                train = pdf[pdf["split"] == "train"]
+                val = pdf[pdf["split"] != "train"]
+                xt, yt = _frame_xy(train)
+                xv, yv = _frame_xy(val)
+                if len(xt):
+                    sse_t += float(((predict(weights, xt) - yt) ** 2).sum())
+                    n_t += yt.size
+                    rows_t += len(xt)
+                    local, opt = local_adam(local, xt, yt, local_epochs, batch, lr,
+                                            seed * 1_000_003 + rnd * 1009 + pid * 101 + j,
+                                            dropout, clip_norm, opt)
+                if len(xv):
+                    sse_v += float(((predict(weights, xv) - yv) ** 2).sum())
+                    n_v += yv.size
+            out = pack([p * rows_t for p in local]) if rows_t else None
+            yield pd.DataFrame({"n_train": [n_t], "sse_train": [sse_t], "n_val": [n_v],
+                                "sse_val": [sse_v], "rows": [rows_t], "weights": [out]})
 
         parts = data.mapInPandas(one_round, ROUND_SCHEMA).collect()
         blob.unpersist()
@@ -188,10 +199,8 @@ def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
         else:
             stale += 1
         weighted = [unpack(r.weights) for r in parts if r.weights is not None]
-        rows = sum(r.n_train for r in parts if r.weights is not None)
-        out_dim = sizes[-1]
+        total_rows = sum(r.rows for r in parts)
         if weighted:
-            total_rows = rows / out_dim
             params = [sum(w[k] for w in weighted) / total_rows for k in range(len(params))]
         if stale >= patience:
             break
