@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import forest as fr
 from pitwall.operators import regression as rg
-from pitwall.operators.datasets import standardize
+from pitwall.operators.datasets import split_of, standardize
 from pitwall.operators.stats import kth_smallest
 from pitwall.plans import datasets as dataset_plans
 from pitwall.schemas import ANOMALY_FEATURES, SEQUENCE_FEATURES
@@ -161,8 +161,6 @@ def sequence_predict(spark: SparkSession, source: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Error of both regressors by model, split, race and vehicle in original units."""
-    from pitwall.operators.datasets import split_of
-
     im = imitation_model(spark, source)
     data = imitation_data(spark, source)
     pred = im.predict(data).withColumn("split", split_of())
@@ -278,12 +276,29 @@ def isolation_forest_score(spark: SparkSession, source: str) -> DataFrame:
             .select("race_id", "vehicle_id", "lap", "ts", "score", "prediction"))
 
 
+def ordered_position(rows: DataFrame, keys: list[str], bucket: str = "minute") -> DataFrame:
+    """Add ``_pos``, the 0-based position of each row within ``keys`` in (ts, seq) order.
+
+    Rows are numbered within (keys, time bucket) windows, which stay small
+    even for the vehicle that logs most, and each bucket is offset by the
+    row counts of the key's earlier buckets (a small table of one row per
+    bucket), so no task has to sort a whole vehicle's race.
+    """
+    b = rows.withColumn("_bucket", F.date_trunc(bucket, F.col("ts")))
+    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    local = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy("ts", "seq")) - 1
+    return (b.join(offsets, [*keys, "_bucket"]).withColumn("_pos", F.col("_off") + local)
+            .drop("_bucket", "_off"))
+
+
 def fatigue_report(scored: DataFrame, block: int = 50, q: float = 0.1, rate_limit: float = 0.15) -> DataFrame:
     """Per (race, vehicle): anomaly count and rate, mean score, its interpolated percentile,
-    fatigue flag, and consistency over consecutive blocks of ``block`` rows."""
+    fatigue flag, and consistency over consecutive blocks of ``block`` rows in (ts, seq) order."""
     keys = ["race_id", "vehicle_id"]
-    w = Window.partitionBy(*keys).orderBy("ts", "seq")
-    blocks = (scored.withColumn("_block", F.floor((F.row_number().over(w) - 1) / F.lit(block)))
+    blocks = (ordered_position(scored.select(*keys, "ts", "seq", "score"), keys)
+              .withColumn("_block", F.floor(F.col("_pos") / F.lit(block)))
               .groupBy(*keys, "_block").agg(F.avg("score").alias("_m"))
               .groupBy(*keys).agg(F.avg("_m").alias("overall_consistency"),
                                   F.stddev_pop("_m").alias("consistency_std")))

@@ -97,9 +97,16 @@ def test_lower_percentile_flags_at_most_the_share(spark):
 def test_fatigue_report_relations(spark):
     from pitwall.plans.models import fatigue_report
 
+    from datetime import datetime, timedelta
+
     scores = [-0.4] * 50 + [-0.6] * 10
-    rows = [("R", "V", i, i, s, -1 if s < -0.5 else 1) for i, s in enumerate(scores)]
-    df = spark.createDataFrame(rows, "race_id string, vehicle_id string, ts long, seq long, score double, prediction int")
+    start = datetime(2026, 3, 1, 10, 0, 0)
+    # rows spread over several minutes, given out of order, with two rows sharing an instant
+    rows = [("R", "V", start + timedelta(seconds=7 * i - (1 if i == 30 else 0)), i, s, -1 if s < -0.5 else 1)
+            for i, s in enumerate(scores)]
+    rows = rows[::-1]
+    df = spark.createDataFrame(rows, "race_id string, vehicle_id string, ts timestamp, seq long, score double, "
+                                     "prediction int").repartition(3)
     r = fatigue_report(df).first()
     assert r.rows == 60 and r.n_anomalies == 10
     assert r.overall_consistency == pytest.approx(-0.5) and r.consistency_std == pytest.approx(0.1)
@@ -107,6 +114,20 @@ def test_fatigue_report_relations(spark):
     assert r.is_fatigue == (r.anomaly_rate > 0.15 or r.avg_anomaly_score < r.threshold)
 
 
+def test_ordered_position_matches_global_order(spark):
+    from datetime import datetime, timedelta
+
+    from pitwall.plans.models import ordered_position
+
+    start = datetime(2026, 3, 1)
+    rows = [("R", "V" if i % 3 else "W", start + timedelta(seconds=(i * 37) % 600), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "race_id string, vehicle_id string, ts timestamp, seq long")
+    got = {(r.vehicle_id, r.seq): r._pos for r in ordered_position(df, ["race_id", "vehicle_id"]).collect()}
+    for v in ("V", "W"):
+        mine = sorted([r for r in rows if r[1] == v], key=lambda r: (r[2], r[3]))
+        assert [got[(v, r[3])] for r in mine] == list(range(len(mine)))
+
+
 def test_params_round_trip(spark, tmp_path):
     from pitwall.sources import models as store
 
