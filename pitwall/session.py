@@ -83,15 +83,17 @@ _SHIPPED: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per application).
+    """Make this package importable in the Python workers of a local session.
 
-    Pandas UDFs and state functions refer to functions of this package; the
-    package is zipped on the driver and added with ``addPyFile`` so every
-    executor's Python workers can import it.
+    Pandas UDFs and state functions refer to functions of this package. In a
+    ``local[...]`` session the package is zipped and added with
+    ``addPyFile`` once per application, so workers import it whatever their
+    working folder. On a cluster the package is deployed with the job
+    (``--py-files`` or an installed wheel) and nothing is done here.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     import tempfile
     import zipfile
