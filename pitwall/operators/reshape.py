@@ -2,8 +2,9 @@
 
 Readings arrive one channel value per row. The pivot groups them by instant
 ``(race_id, vehicle_id, lap, timestamp)`` with one conditional aggregate per
-channel, which Spark plans as a single hash aggregation with a map-side
-partial step (one shuffle) instead of the two shuffles of ``pivot()``.
+channel: a single hash aggregation instead of the two shuffles of
+``pivot()``, over readings already partitioned by series so that the
+feature windows need no further shuffle.
 """
 
 from __future__ import annotations
@@ -91,8 +92,18 @@ WIDE_COLUMNS = ["race_id", "vehicle_id", "vehicle_number", "lap", "ts", "seq", *
 
 
 def ingest_telemetry(readings: DataFrame, channels=CHANNELS) -> DataFrame:
-    """Long readings to one typed wide row per instant with the car number attached."""
-    wide = pivot_readings(parsed_channel_values(readings, channels), channels)
+    """Long readings to one typed wide row per instant with the car number attached.
+
+    Readings are hash-partitioned once by series ``(race_id, vehicle_id,
+    lap)`` (key and channel filters and column pruning still reach the scan):
+    the pivot (grouped by instant, a finer key) and the series windows
+    downstream both reuse that partitioning, so the readings cross the
+    network once, and parsing runs after the shuffle on all tasks whatever
+    the number of input files. A series is one lap of one car, so even the
+    vehicle that logs most is spread over one task per lap.
+    """
+    by_series = readings.repartition("race_id", "vehicle_id", "lap")
+    wide = pivot_readings(parsed_channel_values(by_series, channels), channels)
     out = attach_vehicle_number(wide, vehicle_number_map(readings))
     return out.select("race_id", "vehicle_id", "vehicle_number", "lap", "ts", "seq", *channels)
 
