@@ -136,11 +136,25 @@ ROUND_SCHEMA = T.StructType([
 
 
 def _frame_xy(pdf: pd.DataFrame):
-    x = np.stack(pdf["x"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 0))
-    y = np.stack(pdf["y"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 0))
+    """Matrices from a batch of packed rows (``xb``, ``yb``: float64 bytes per row)."""
+    if not len(pdf):
+        return np.zeros((0, 0)), np.zeros((0, 0))
+    x = np.frombuffer(b"".join(pdf["xb"].to_numpy()), dtype=np.float64).reshape(len(pdf), -1)
+    y = np.frombuffer(b"".join(pdf["yb"].to_numpy()), dtype=np.float64).reshape(len(pdf), -1)
     return x, y
 
 
+@F.pandas_udf(T.BinaryType())
+def _packed(values: pd.Series) -> pd.Series:
+    return values.map(lambda a: np.asarray(a, dtype=np.float64).tobytes())
+
+
+def packed_rows(data: DataFrame) -> DataFrame:
+    """Training rows with ``x`` and ``y`` packed as float64 bytes, so each round reads them
+    back as one contiguous buffer per Arrow batch instead of one array object per row."""
+    return data.select(_packed("x").alias("xb"), _packed("y").alias("yb"), "split")
+
+
 def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
         local_epochs: int = 1, batch: int = 256, lr: float = 1e-3, seed: int = 42,
         dropout: float = 0.0, clip_norm: float | None = None, init=None):
@@ -152,6 +166,7 @@ def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
     """
     spark = data.sparkSession
     ship_library(spark)
+    data = packed_rows(data).checkpoint(eager=True)
     params = init if init is not None else init_params(sizes, seed)
     best, best_loss, stale, history = params, np.inf, 0, []
     for rnd in range(1, rounds + 1):
