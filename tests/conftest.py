@@ -94,6 +94,12 @@ def _close(a, b, rel=1e-6, abs_tol=1e-7):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, list) and isinstance(b, list):
         return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    if hasattr(a, "asDict"):
+        a = a.asDict(recursive=True)
+    if hasattr(b, "asDict"):
+        b = b.asDict(recursive=True)
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_close(a[k], b[k], rel, abs_tol) for k in a)
     return a == b
 
 
