@@ -60,3 +60,21 @@ def test_degradation_edge_case(spark):
                                      "S1_SECONDS double, S2_SECONDS double, S3_SECONDS double")
     got = [r.s1_degradation for r in lap_degradation(df).orderBy("LAP_NUMBER").collect()]
     assert got == [0.0, 0.0, 2.0, 3.0, 2.0]
+
+
+def test_semicolon_csv_with_padded_headers(spark, tmp_path):
+    from pitwall.operators.laps import lap_analysis
+    from pitwall.sources.tables import read_csv_table
+
+    # a small lap-analysis export made up for the test: headers start with spaces
+    text = (" race_id; NUMBER; LAP_NUMBER; LAP_TIME; S1_SECONDS; PIT_TIME; POSITION\n"
+            "R1;7;1;1:37.428;26.5;;3\n"
+            "R1;7;2; 97.4;abc; 31.2;2\n")
+    path = tmp_path / "laps.csv"
+    path.write_text(text)
+    df = read_csv_table(spark, str(path), "lap_sections", sep=";")
+    assert df.schema["NUMBER"].dataType.simpleString() == "bigint"
+    rows = lap_analysis(df).orderBy("LAP_NUMBER").collect()
+    assert [r.lap_seconds for r in rows] == [97.428, 97.4]
+    assert [r.pitted for r in rows] == [False, True]
+    assert rows[1].S1_SECONDS is None and rows[0].S2_SECONDS is None
