@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows, duckdb_frame
+from frames import assert_same_rows, duckdb_frame
 
 from pitwall.plans import datasets as dp
 
