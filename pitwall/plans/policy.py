@@ -52,6 +52,28 @@ def fit_value_start(data: DataFrame, hidden=HIDDEN, rounds: int = 30, seed: int
     return params
 
 
+def fit_policy_start(data: DataFrame, hidden=HIDDEN, rounds: int = 20, seed: int = 7) -> list[np.ndarray]:
+    """Policy started near the logging policy (behaviour cloning of the logged actions).
+
+    The mean network is a regression of atanh(action) on the state, so that
+    tanh of its output follows the logged actions; the log-deviation head
+    starts at the spread of the logged actions around that mean. Clipped-ratio
+    updates are only sound close to the policy that logged the data.
+    """
+    rows = data.select(F.col("state").alias("x"),
+                       F.transform("action", lambda a: F.atanh(F.least(F.greatest(a, F.lit(-0.995)),
+                                                                        F.lit(0.995)))).alias("y"),
+                       F.lit("train").alias("split"))
+    rows = rows.repartition(train_partitions(rows), F.xxhash64("x"))
+    params, _ = mlp.fit(rows, [6, *hidden, 2], rounds=rounds, patience=10, batch=64, seed=seed)
+    mean = F.transform(mlp.apply(params, F.col("state"), data.sparkSession), lambda z: F.tanh(z))
+    spread = data.select(*[F.get(F.col("action"), i) - F.get(mean, i) for i in range(2)]).toDF("e0", "e1")
+    s0, s1 = spread.agg(F.stddev_pop("e0"), F.stddev_pop("e1")).first()
+    std = np.clip(np.array([s0 or 0.5, s1 or 0.5], dtype=np.float64), pl.STD_MIN, pl.STD_MAX)
+    ws = np.zeros((hidden[-1], 2))
+    return [*params[:-2], params[-2], params[-1], ws, np.log(std)]
+
+
 def _stored_rounds(spark: SparkSession, base: str) -> list[int]:
     done = []
     r = 1
@@ -72,8 +94,9 @@ def policy_fit(spark: SparkSession, source: str, rounds: int = 10, batch: int =
         policy = store.load_params(spark, f"{last}/policy")
         value = store.load_params(spark, f"{last}/value")
     else:
-        policy = pl.init_policy(HIDDEN)
+        policy = fit_policy_start(data)
         value = fit_value_start(data)
+        store.save_params(spark, f"{base}/start/policy", policy)
         store.save_params(spark, f"{base}/start/value", value)
     opt_pi, opt_v = pl.Adam(policy), pl.Adam(value)
     for r in range(len(done) + 1, rounds + 1):
