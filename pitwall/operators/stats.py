@@ -141,3 +141,43 @@ def global_index(df: DataFrame, order: list[str], name: str = "rank") -> DataFra
     return (ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
             .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
             .drop("_part", "_local", "_offset"))
+
+
+def group_percentile(df: DataFrame, keys: list[str], column: str, q: float, name: str = "percentile",
+                     margin: float = 0.002) -> DataFrame:
+    """Exact linearly interpolated ``q``-th percentile of ``column`` per group of ``keys``.
+
+    Each group's sketch (``percentile_approx``, merged from partial
+    aggregates) brackets the two order statistics the interpolation needs;
+    only rows inside the bracket, a small share of the group, are ranked
+    exactly. Groups whose bracket misses those ranks, which the sketch's
+    error bound makes rare, take Spark's exact ``percentile`` instead.
+    """
+    from pyspark.sql import Window
+
+    x = F.col(column)
+    bounds = (df.where(x.isNotNull()).groupBy(*keys)
+              .agg(F.count(x).alias("_n"),
+                   F.percentile_approx(x, [max(0.0, q - margin), min(1.0, q + margin)], ACCURACY).alias("_b"))
+              .select(*keys, "_n", F.get("_b", 0).alias("_lo"), F.get("_b", 1).alias("_hi")))
+    pos = F.col("_n").cast("double") - F.lit(1.0)
+    bounds = (bounds.withColumn("_k", F.floor(F.lit(q) * pos).cast("long"))
+              .withColumn("_frac", F.lit(q) * pos - F.col("_k")))
+    rows = df.where(x.isNotNull()).select(*keys, x.alias("_x")).join(bounds, keys)
+    below = (rows.groupBy(*keys)
+             .agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"),
+                  F.count_if(F.col("_x") <= F.col("_hi")).alias("_upto")))
+    inside = rows.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
+    w = Window.partitionBy(*keys).orderBy("_x")
+    ranked = (inside.join(below, keys).withColumn("_r", F.col("_below") + F.row_number().over(w))
+              .where((F.col("_r") == F.col("_k") + 1) | (F.col("_r") == F.least(F.col("_k") + 2, F.col("_n")))))
+    picked = (ranked.groupBy(*keys)
+              .agg(F.max(F.when(F.col("_r") == F.col("_k") + 1, F.col("_x"))).alias("_v1"),
+                   F.max(F.when(F.col("_r") == F.least(F.col("_k") + 2, F.col("_n")), F.col("_x"))).alias("_v2"),
+                   F.first("_frac").alias("_frac")))
+    found = (picked.where(F.col("_v1").isNotNull() & F.col("_v2").isNotNull())
+             .select(*keys, (F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))).alias(name)))
+    missed = bounds.select(*keys).join(found.select(*keys), keys, "left_anti")
+    exact = (df.join(missed, keys, "left_semi").groupBy(*keys)
+             .agg(F.percentile(x, F.lit(q)).alias(name)))
+    return found.unionByName(exact)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import forest as fr
 from pitwall.operators import regression as rg
 from pitwall.operators.datasets import split_of, standardize
-from pitwall.operators.stats import kth_smallest
+from pitwall.operators.stats import group_percentile, kth_smallest
 from pitwall.plans import datasets as dataset_plans
 from pitwall.schemas import ANOMALY_FEATURES, SEQUENCE_FEATURES
 from pitwall.session import output_path
@@ -305,8 +305,8 @@ def fatigue_report(scored: DataFrame, block: int = 50, q: float = 0.1, rate_limi
     per = (scored.groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("rows"),
                 F.count_if(F.col("prediction") == -1).alias("n_anomalies"),
-                F.avg("score").alias("avg_anomaly_score"),
-                F.percentile(F.col("score"), F.lit(q)).alias("threshold")))
+                F.avg("score").alias("avg_anomaly_score"))
+           .join(group_percentile(scored, keys, "score", q, "threshold"), keys, "left"))
     fatigue = ((F.col("n_anomalies") / F.col("rows") > F.lit(rate_limit))
                | (F.col("avg_anomaly_score") < F.col("threshold")))
     return (per.join(blocks, keys)

@@ -152,3 +152,18 @@ def test_policy_score_is_deterministic_and_bounded(spark):
             assert all(0.1 <= v <= 1 for v in r["std"])
             if deterministic:
                 assert r.log_prob_out == 0.0
+
+
+def test_group_percentile_matches_numpy(spark):
+    from pitwall.operators.stats import group_percentile
+
+    rng = np.random.default_rng(9)
+    rows = []
+    for g, n in (("a", 1), ("b", 2), ("c", 15), ("d", 4000)):
+        rows += [(g, float(v)) for v in rng.normal(size=n)]
+    rows += [("e", 1.0)] * 50 + [("e", 2.0)] * 3 + [("e", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: r.p for r in group_percentile(df, ["g"], "v", 0.1, "p").collect()}
+    for g in "abcde":
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert got[g] == pytest.approx(float(np.percentile(vals, 10)), abs=1e-12)
