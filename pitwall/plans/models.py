@@ -320,4 +320,7 @@ def fatigue_report(scored: DataFrame, block: int = 50, q: float = 0.1, rate_limi
 def driver_fatigue_report(spark: SparkSession, source: str) -> DataFrame:
     """Fatigue, consistency and rest advice per vehicle and race from the stored forest's scores."""
     forest = forest_model(spark, source)
-    return fatigue_report(fr.score_rows(forest, anomaly_data(spark, source)))
+    # score every row once; the report's several aggregations read the stored scores
+    scored = (fr.score_rows(forest, anomaly_data(spark, source))
+              .select("race_id", "vehicle_id", "ts", "seq", "score", "prediction").checkpoint(eager=True))
+    return fatigue_report(scored)
