@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import simhash, site_rules
+from pitwall.llm import fingerprints, language, packing, simhash, site_quality, site_rules, toxicity, url_filter
 from pitwall.llm.tables import SharedTables
 from pitwall.session import ship_library
 
@@ -29,3 +29,65 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read(spark, folder, "documents"), SharedTables(spark))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def held_out(parts: int, rest: int) -> Column:
+    """Documents that no model may learn from: crc32 of the doc_id's text leaves ``rest`` when divided by ``parts``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == rest, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of those not held out."""
+    documents = read(spark, folder, "documents")
+    model = toxicity.fit_toxicity(documents, read(spark, folder, "labels").where(~held_out(5, 0)))
+    return (documents.select("doc_id", held_out(5, 0).alias("held_out"), model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, from its text and the site and language section it comes from."""
+    return site_quality.judge_quality(read(spark, folder, "documents"), read(spark, folder, "labels"), SharedTables(spark))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones not held out."""
+    documents = read(spark, folder, "documents")
+    model = language.fit_languages(documents.where(~held_out(4, 2)).select("text", F.col("lang").alias("label")))
+    return (documents.select("doc_id", held_out(4, 2).alias("held_out"), model.predict(F.col("text")).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous"))
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and of its edited text, with their likeness and that of the next document."""
+    found = fingerprints.compare_with_edited(read(spark, folder, "documents"), SharedTables(spark))
+    return found.select("doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("lanes")).alias("fingerprint"),
+                        fingerprints.as_text(F.col("edited_lanes")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the address rules of URL_RULES and its aliases."""
+    return url_filter.judge_pages(read(spark, folder, "pages"), URL_RULES, SharedTables(spark))
+
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+
+
+def tokenizer_file(name: str) -> bytes:
+    """A file of the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def packed(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Documents packed into sequences of 4096 tokens, with a checksum of each piece's ids."""
+    placed = packing.pack(documents, tokenizer_file(WORD_TOKENIZER).decode(), END_OF_DOCUMENT, SharedTables(spark))
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in as few sequences of 4096 tokens as best fit needs."""
+    return packed(spark, read(spark, folder, "documents"))
