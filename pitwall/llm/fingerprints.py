@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.tables import SharedTables
 
 EXACT_LANES = 8
-LIKENESS_LANES = 128
+LIKENESS_LANES = 64
 EXACT_RANGE, LIKENESS_RANGE = 1 << 32, 1 << 16
 # Bits i and i + 32 of a hash, counted in the two halves of a long.
 TWO_BITS = (1 << 32) + 1
@@ -117,17 +117,18 @@ def edited_texts(documents: DataFrame, tables: SharedTables) -> DataFrame:
     ``id_key`` and ``text_key`` tell different documents and texts apart and are never null.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # keyed before the shuffle: a hash of a whole text must not be taken anew for each of its words
-    keyed = texts.withColumns({"id_key": F.coalesce("doc_id", F.lit(0)), "text_key": F.xxhash64("text", F.col("doc_id").isNull())})
     order = tables.store(next_documents(texts, tables))
     wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before_id"), F.expr("n_chars div 3").alias("most"))
     openings = (texts.join(wanted, "doc_id")
                 .groupBy("before_id").agg(F.min(F.expr("substring(text, 1, cast(most as int))")).alias("opening")))
     third = "cast(length(text) div 3 as int)"
     edited = F.expr(f"concat(substring(text, 1, length(text) - {third}), substring(opening, 1, {third}))")
-    joined = keyed.join(order.select(F.col("doc_id").alias("before_id"), "next_id").join(openings, "before_id"),
-                        F.col("doc_id") == F.col("before_id"), "left")
-    return joined.select("doc_id", "next_id", "id_key", "text_key", "text", F.coalesce(edited, "text").alias("edited"))
+    # an inner join reads the same shuffled texts as the openings do
+    joined = texts.join(order.select(F.col("doc_id").alias("before_id"), "next_id").join(openings, "before_id"),
+                        F.col("doc_id") == F.col("before_id")).select("doc_id", "next_id", "text", edited.alias("edited"))
+    alone = texts.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("next_id"), "text", F.col("text").alias("edited"))
+    return joined.unionByName(alone).withColumns(
+        {"id_key": F.coalesce("doc_id", F.lit(0)), "text_key": F.xxhash64("text", F.col("doc_id").isNull())})
 
 
 def compare_with_edited(documents: DataFrame, tables: SharedTables) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import fingerprints, language, packing, simhash, site_quality, site_rules, toxicity, url_filter
+from pitwall.llm import fingerprints, language, packing, sentence_pieces, simhash, site_quality, site_rules, toxicity, url_filter
 from pitwall.llm.tables import SharedTables
 from pitwall.session import ship_library
 
@@ -91,3 +91,14 @@ def packed(spark: SparkSession, documents: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in as few sequences of 4096 tokens as best fit needs."""
     return packed(spark, read(spark, folder, "documents"))
+
+
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to exactly its text."""
+    model = tokenizer_file(PIECE_MODEL)
+    coded = read(spark, folder, "documents").select("doc_id", "text", sentence_pieces.encoded_pieces(F.col("text"), model).alias("ids"))
+    return coded.select("doc_id", "ids", F.size("ids").alias("n_ids"),
+                        sentence_pieces.decoded_text(F.col("ids"), model).eqNullSafe(F.col("text")).alias("decodes_to_text"))
