@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import fingerprints, language, packing, sentence_pieces, simhash, site_quality, site_rules, toxicity, url_filter
+from pitwall.llm import fingerprints, language, packing, passages, sentence_pieces, simhash, site_quality, site_rules, toxicity, url_filter
 from pitwall.llm.tables import SharedTables
 from pitwall.session import ship_library
 
@@ -102,3 +102,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     coded = read(spark, folder, "documents").select("doc_id", "text", sentence_pieces.encoded_pieces(F.col("text"), model).alias("ids"))
     return coded.select("doc_id", "ids", F.size("ids").alias("n_ids"),
                         sentence_pieces.decoded_text(F.col("ids"), model).eqNullSafe(F.col("text")).alias("decodes_to_text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(read(spark, folder, "documents"))

@@ -157,8 +157,8 @@ def shard_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa
 
 
 def near_duplicate_groups(documents: DataFrame, tables: SharedTables, text: str = "text", key: str = "doc_id",
-                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Fingerprint and group of every document: (key, fingerprint long, component).
+                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Fingerprint and group of every document: (key, the ``carry`` columns, fingerprint long, component).
 
     ``component`` is the smallest key reachable over fingerprints that differ in
     at most ``max_bits`` bits, the document itself included. Documents without
@@ -166,7 +166,7 @@ def near_duplicate_groups(documents: DataFrame, tables: SharedTables, text: str
     key get a fingerprint and a null component; repeated rows are returned as
     often as they come.
     """
-    prints = tables.store(documents.select(key, fingerprints(F.col(text), shingle_words).alias("fingerprint")))
+    prints = tables.store(documents.select(key, *carry, fingerprints(F.col(text), shingle_words).alias("fingerprint")))
     distinct = tables.store(prints.where(F.col(key).isNotNull()).groupBy("fingerprint").agg(F.min(key).alias("node")))
     shards = (distinct.select("node", "fingerprint", F.explode(shard_keys(F.col("fingerprint"), max_bits)).alias("shard"))
               .groupBy("shard").agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
@@ -177,15 +177,19 @@ def near_duplicate_groups(documents: DataFrame, tables: SharedTables, text: str
     groups = (distinct.join(components, "node", "left")
               .select("fingerprint", F.coalesce("component", "node").alias("component")))
     return (prints.join(groups, "fingerprint", "left")
-            .select(key, "fingerprint", F.when(F.col(key).isNotNull(), F.col("component")).alias("component")))
+            .select(key, *carry, "fingerprint", F.when(F.col(key).isNotNull(), F.col("component")).alias("component")))
 
 
 def one_of_each_group(documents: DataFrame, tables: SharedTables, text: str = "text", key: str = "doc_id",
                       shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``documents`` without near-duplicates: of each group, the document with the smallest key.
+    """``documents`` without near-duplicates: of each group, one row with the smallest key stays, whole and unchanged.
 
-    Rows with a null key are kept. If the kept key comes with repeated rows, all of them stay.
+    Rows with a null key are in no group; of those with equal texts one stays.
     """
-    groups = near_duplicate_groups(documents, tables, text, key, shingle_words, max_bits)
-    extra = groups.where(F.col("component") != F.col(key)).select(F.col(key).alias("_extra_key")).distinct()
-    return documents.join(extra, documents[key] == F.col("_extra_key"), "left_anti")
+    marked = documents.withColumn("_text_hash", F.xxhash64(text))
+    groups = near_duplicate_groups(marked, tables, text, key, shingle_words, max_bits, carry=("_text_hash",))
+    alone = F.when(F.col("component").isNull(), F.col("_text_hash"))
+    kept = (groups.groupBy("component", alone.alias("alone")).agg(F.min(F.struct(F.col(key).alias("key"), "_text_hash")).alias("kept"))
+            .select(F.col("kept.key").alias("_kept_key"), F.col("kept._text_hash").alias("_kept_hash")))
+    chosen = marked.join(kept, marked[key].eqNullSafe(F.col("_kept_key")) & (F.col("_text_hash") == F.col("_kept_hash")), "left_semi")
+    return chosen.dropDuplicates([key, "_text_hash"]).select(*documents.columns)

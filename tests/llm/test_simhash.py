@@ -73,5 +73,13 @@ def test_one_document_of_each_group_stays(spark):
     kept = simhash.one_of_each_group(frame, SharedTables(spark))
     assert kept.columns == frame.columns
     ids = [r["doc_id"] for r in kept.collect()]
-    assert 1 in ids and 2 not in ids and 9 not in ids and None in ids
+    assert 1 in ids and 2 not in ids and 9 not in ids and None in ids and ids.count(13) == 1
     assert simhash.one_of_each_group(frame.limit(0), SharedTables(spark)).count() == 0
+
+
+def test_a_text_that_shares_its_key_with_a_duplicate_stays(spark):
+    rng = random.Random(6)
+    one, two = prose(rng, 80), prose(rng, 80)
+    frame = spark.createDataFrame([document(1, one), document(2, one), document(2, two)], SCHEMA)
+    kept = simhash.one_of_each_group(frame, SharedTables(spark)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, one), (2, two)]
