@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import fingerprints, language, packing, passages, sentence_pieces, simhash, site_quality, site_rules, toxicity, url_filter
-from pitwall.llm.tables import SharedTables
+from pitwall.llm.tables import SharedTables, bound_batches
 from pitwall.session import ship_library
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder; also makes this library known to local Python workers."""
     ship_library(spark)
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -106,4 +107,4 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
-    return passages.shared_passages(read(spark, folder, "documents"))
+    return passages.shared_passages(read(spark, folder, "documents"), SharedTables(spark))

@@ -31,7 +31,7 @@ from pitwall.llm.tables import SharedTables
 
 CAPACITY = 4096
 # Distinct words whose ids a Python worker remembers; all are forgotten when there are more.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 400_000
 WORDS_AT_ONCE = 4000
 PIECES_TYPE = "doc_id long, piece int, start long, length long, ids binary, task int, place long"
 

@@ -37,6 +37,8 @@ MARGIN = 800
 # Largest edit (words on one side) that the alignment steps over, and the words that must agree after it.
 MAX_EDIT, AGREE_AFTER = 8, 3
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# A seed is common if it has over one in this many of all occurrences, so there are fewer common seeds than this.
+COMMON_SEEDS = 10_000
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -163,10 +165,7 @@ def aligned(texts: pa.Array, others: pa.Array, at: pa.Array, other_at: pa.Array)
     rows = []
     for text, other, a, b in zip(texts.to_pylist(), others.to_pylist(), at.to_pylist(), other_at.to_pylist()):
         places = [m.span() for m in WORD.finditer(text)]
-        one, two = text.lower().split(), None
-        if len(one) != len(places):  # other white space than ASCII's
-            one = [text[s:e].lower() for s, e in places]
-        two = WORD.findall(other.lower())
+        one, two = [text[s:e].lower() for s, e in places], WORD.findall(other.lower())
         i, j = len(WORD.findall(text[:a])), len(WORD.findall(other[:b]))
         right = stretch(one, two, i, j)
         left = stretch(one[:i][::-1], two[:j][::-1], 0, 0)
@@ -177,7 +176,34 @@ def aligned(texts: pa.Array, others: pa.Array, at: pa.Array, other_at: pa.Array)
     return pa.array(rows, pa.struct([("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("similarity", pa.float64())]))
 
 
-def shared_passages(documents: DataFrame) -> DataFrame:
+def seed_matches(found: DataFrame, tables: SharedTables) -> DataFrame:
+    """Each occurrence of a seed with the first document that has it: doc_id, place, first_id, first_place.
+
+    A common seed would bring all its occurrences into one task of a join.
+    Common seeds are few by their definition, so they are broadcast, and their
+    occurrences are spread over the join by another key.
+    """
+    shared = tables.store(
+        found.where("not again").groupBy("seed")
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.min_by("place", "doc_id").alias("first_place"), F.count("*").alias("n"))
+        .where("first_id < last_id").drop("last_id"))
+    total = shared.agg(F.sum("n")).first()[0] or 0
+    common = (shared.where(F.col("n") > total / COMMON_SEEDS)
+              .select("seed", F.col("first_id").alias("common_id"), F.col("first_place").alias("common_place")))
+    key = F.when(F.col("common_id").isNull(), F.col("seed")).otherwise(F.xxhash64("doc_id", "place"))
+    spread = found.join(F.broadcast(common), "seed", "left").select("doc_id", "place", "common_id", "common_place", key.alias("seed"))
+    return (spread.join(shared.select("seed", "first_id", "first_place"), "seed", "left")
+            .select("doc_id", "place", F.coalesce("common_id", "first_id").alias("first_id"), F.when(
+                F.col("common_id").isNull(), F.col("first_place")).otherwise(F.col("common_place")).alias("first_place"))
+            .where("doc_id != first_id"))
+
+
+def around(text: str, start: str, end: str) -> Column:
+    """The part of a text between two characters, with MARGIN characters more on both sides."""
+    return F.expr(f"substring({text}, greatest({start} - {MARGIN}, 0) + 1, {end} - greatest({start} - {MARGIN}, 0) + {MARGIN})")
+
+
+def shared_passages(documents: DataFrame, tables: SharedTables) -> DataFrame:
     """Passages of ``documents`` (doc_id, text) that an earlier document has too.
 
     Returns doc_id, text_key (xxhash64 of the text), first_id (the earlier
@@ -188,23 +214,22 @@ def shared_passages(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     found = texts.mapInArrow(seeds, "seed long, doc_id long, place int, again boolean")
-    first = (found.where("not again").groupBy("seed")
-             .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.min_by("place", "doc_id").alias("first_place"))
-             .where("first_id < last_id").drop("last_id"))
-    matches = (found.join(first, "seed").where(F.col("doc_id") != F.col("first_id"))
+    matches = (seed_matches(found, tables)
                .groupBy("doc_id").agg(F.collect_list(F.struct("first_id", "place", "first_place")).alias("m"))
                .select("doc_id", F.col("m.first_id").alias("firsts"), F.col("m.place").alias("places"), F.col("m.first_place").alias("first_places")))
     chains = matches.mapInArrow(chained, "doc_id long, first_id long, start int, end int, first_start int, first_end int")
-    # a passage loses at most a window of seeds at each end; about four characters a word at least
-    chains = chains.where(F.col("end") - F.col("start") >= 2 * (MIN_WORDS - 2 * (SEED_WINDOW + SEED_WORDS)))
-    part = lambda text, start, end: F.substring(text, F.greatest(start - MARGIN, F.lit(0)) + 1, end - F.greatest(start - MARGIN, F.lit(0)) + MARGIN)
-    with_first = (chains.join(texts.withColumnRenamed("doc_id", "first_id"), "first_id")
-                  .withColumn("first_part", part(F.col("text"), F.col("first_start"), F.col("first_end"))).drop("text"))
-    both = (with_first.join(texts, "doc_id").withColumn("text_key", F.xxhash64("text"))
-            .withColumn("part", part(F.col("text"), F.col("start"), F.col("end"))).drop("text"))
+    # a passage loses at most a window of seeds at each end; a word and its space have two characters at least
+    chains = (chains.where(F.col("end") - F.col("start") >= 2 * (MIN_WORDS - 2 * (SEED_WINDOW + SEED_WORDS)))
+              .withColumnRenamed("doc_id", "later_id"))
+    # both joins read the same shuffled texts
+    with_first = (chains.join(texts, F.col("first_id") == F.col("doc_id"))
+                  .select(*chains.columns, around("text", "first_start", "first_end").alias("first_part")))
+    both = (with_first.join(texts, F.col("later_id") == F.col("doc_id"))
+            .select("doc_id", "first_id", "start", "first_start", "first_part", F.xxhash64("text").alias("text_key"), around("text", "start", "end").alias("part")))
     kind = "start int, end int, words int, similarity double"
     before = F.greatest(F.col("start") - MARGIN, F.lit(0))
-    passage = F.arrow_udf(aligned, kind)("part", "first_part", F.col("start") - before, F.least(F.col("first_start"), F.lit(MARGIN)))
+    # nondeterministic only by name, so that the filter below doesn't align a second time
+    passage = F.arrow_udf(aligned, kind).asNondeterministic()("part", "first_part", F.col("start") - before, F.least(F.col("first_start"), F.lit(MARGIN)))
     return (both.select("doc_id", "text_key", "first_id", before.alias("before"), passage.alias("passage")).where("passage is not null")
             .select("doc_id", "text_key", "first_id", (F.col("before") + F.col("passage.start")).alias("start"),
                     (F.col("before") + F.col("passage.end")).alias("end"), "passage.words", "passage.similarity"))
@@ -224,7 +249,7 @@ def without(text: Column, starts: Column, ends: Column) -> Column:
             out.append(value)
         return pa.array(out, pa.string())
 
-    return F.arrow_udf(cut, "string")(text, starts, ends)
+    return F.arrow_udf(cut, "string").asNondeterministic()(text, starts, ends)
 
 
 def cut_repeated_passages(documents: DataFrame, tables: SharedTables) -> DataFrame:
@@ -233,7 +258,7 @@ def cut_repeated_passages(documents: DataFrame, tables: SharedTables) -> DataFra
     Other columns are unchanged, except that ``n_chars``, if there, counts the
     new text. A document that has no word left after a cut is dropped.
     """
-    found = tables.store(shared_passages(documents))
+    found = tables.store(shared_passages(documents, tables))
     cuts = found.groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends")).withColumnsRenamed(
         {"doc_id": "_id", "text_key": "_text_key"})
     joined = documents.join(cuts, (documents["doc_id"] == F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_text_key")), "left")

@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from pitwall.session import checkpoint_root
 
 
+# Whole texts may be long: few of them go to a Python worker at a time.
+TEXTS_PER_BATCH = "2000"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the Arrow batches of this session's text queries small, on both sides of the worker's pipe."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 class SharedTables:
     """Writes intermediate results once, below ``spark.checkpoint.dir``, and reads them back.
 
@@ -19,6 +28,7 @@ class SharedTables:
     """
 
     def __init__(self, spark: SparkSession):
+        bound_batches(spark)
         self.spark = spark
         self.root = f"{checkpoint_root(spark)}/pitwall-text/{uuid.uuid4().hex}"
         self.made: list[tuple[DataFrame, str]] = []

@@ -36,7 +36,7 @@ def planted(rng, n_documents=40, size=60):
 def test_planted_passages_are_found_and_cut(spark):
     rows, places = planted(random.Random(2))
     frame = spark.createDataFrame(rows, SCHEMA)
-    found = passages.shared_passages(frame).collect()
+    found = passages.shared_passages(frame, SharedTables(spark)).collect()
     assert {r["doc_id"] for r in found} == set(places) - {0}
     texts = {r[0]: r[1] for r in rows}
     for r in found:
@@ -49,9 +49,17 @@ def test_planted_passages_are_found_and_cut(spark):
         assert cut[i]["text"] == expected and cut[i]["n_chars"] == len(expected)
 
 
+def test_common_seeds_give_the_same_passages(spark, monkeypatch):
+    frame = spark.createDataFrame(planted(random.Random(4))[0], SCHEMA)
+    found = [set(passages.shared_passages(frame, SharedTables(spark)).collect())]
+    monkeypatch.setattr(passages, "COMMON_SEEDS", 20)
+    found.append(set(passages.shared_passages(frame, SharedTables(spark)).collect()))
+    assert found[0] == found[1] and found[0]
+
+
 def test_short_passages_stay(spark):
     rows, _ = planted(random.Random(3), size=40)
-    assert passages.shared_passages(spark.createDataFrame(rows, SCHEMA)).count() == 0
+    assert passages.shared_passages(spark.createDataFrame(rows, SCHEMA), SharedTables(spark)).count() == 0
 
 
 def test_odd_documents(spark):
