@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.session import checkpoint_root
+
 # Values a bracket may hold before they are read in sorted order: a fixed bound.
 READ_LIMIT = 50_000
 ACCURACY = 10_000
@@ -78,6 +80,22 @@ def kth_smallest(df: DataFrame, targets: dict[str, list[int]]) -> dict[str, dict
                     for k in s["ranks"]:
                         result[c][k] = a
                     continue
+                if (a, b) == (s["lo"], s["hi"]):
+                    # two heavy values at the ends hold the bracket open: decide by their counts
+                    low = df.where(_in_bracket(c, a, a)).count()
+                    high = df.where(_in_bracket(c, b, b)).count()
+                    inner = [k for k in s["ranks"] if below + low < k <= upto - high]
+                    for k in s["ranks"]:
+                        if k not in inner:
+                            result[c][k] = a if k <= below + low else b
+                    if not inner:
+                        state.pop(c)
+                        continue
+                    s["ranks"], s["below"] = inner, below + low
+                    inside = df.where((F.col(c) > F.lit(a)) & (F.col(c) < F.lit(b)))
+                    a, b = inside.agg(F.min(c), F.max(c)).first()
+                    s["lo"], s["hi"] = a, b
+                    continue
                 s["lo"], s["hi"], s["below"] = a, b, below
             else:
                 # The sketch missed the ranks: keep the bracket, widen the margin
@@ -126,21 +144,22 @@ def global_index(df: DataFrame, order: list[str], name: str = "rank") -> DataFra
     Range partitioning spreads the rows over tasks in key order; each task
     sorts and numbers its own rows, and a per-partition offset (one row per
     partition, so its broadcast is bounded by the partition count) is added.
-    No task sees more than its own key range.
+    The numbered rows are checkpointed: range boundaries come from a sample and
+    may differ if they are computed again, so counts and positions must come
+    from the same run.
     """
     from pyspark.sql import Window
 
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_part").cast("long"), 33)))
+              .withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("_part", F.shiftright("_id", 33)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
-            .drop("_part", "_local", "_offset"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    local = F.col("_id") - F.shiftleft("_part", 33)
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (local + F.col("_offset")).cast("long")).drop("_part", "_id", "_offset"))
 
 
 def group_percentile(df: DataFrame, keys: list[str], column: str, q: float, name: str = "percentile",
