@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.reshape import READING_COLUMNS
-from pitwall.sources.models import exists
+from pitwall.sources.tables import path_exists
 
 SEQ_BLOCK = 1_000_000
 
@@ -24,19 +24,13 @@ def with_block(df: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
     return df.withColumn("seq_block", F.floor(F.col("seq") / F.lit(block)).cast("long"))
 
 
-def store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int,
                 block: int = SEQ_BLOCK) -> dict:
     """Upsert ``batch`` into the store at ``store`` as batch ``batch_id``; returns the counts."""
     rows = with_block(batch.select(*READING_COLUMNS).dropDuplicates(["seq"]), block)
     rows = rows.checkpoint(eager=True)
     total = rows.count()
-    if total and store_exists(spark, store):
+    if total and path_exists(spark, store):
         lo, hi = rows.agg(F.min("seq_block"), F.max("seq_block")).first()
         existing = (spark.read.parquet(store)
                     .where(F.col("seq_block").between(lo, hi) & (F.col("batch_id") != F.lit(batch_id)))
@@ -46,7 +40,7 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int
         new = rows
     new = new.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
     inserted = new.count()
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (new.hint("rebalance", "seq_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("seq_block", "batch_id").parquet(store))
     counts = {"inserted": inserted, "skipped": total - inserted}
     (spark.createDataFrame([(batch_id, inserted, total - inserted)], "batch_id long, inserted long, skipped long")
@@ -58,10 +52,3 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The merged readings with ``inserted`` true for rows added by a merge (batch id above 0)."""
     return (spark.read.parquet(store)
             .select(*READING_COLUMNS, (F.col("batch_id") > 0).alias("inserted")))
-
-
-def merge_log(spark: SparkSession, store: str) -> DataFrame:
-    path = f"{store}_log"
-    if not exists(spark, path) and not store_exists(spark, path):
-        return spark.createDataFrame([], "batch_id long, inserted long, skipped long")
-    return spark.read.parquet(path).select("batch_id", "inserted", "skipped")

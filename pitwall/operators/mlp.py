@@ -2,9 +2,9 @@
 
 Fitting uses federated averaging (McMahan et al., 2017): each round the
 current weights go to every task, each task runs mini-batch Adam over its own
-rows and returns its weights scaled by its row count, and the driver averages
-them. Only weights travel (one vector per partition); rows never leave their
-task. The same pass also reports the loss of the incoming weights on the
+rows and returns its weights scaled by its row count. Groups of tasks' weights
+are added up on the executors, and the driver averages the groups' sums. Only
+weights travel; rows never leave their task. The same pass also reports the loss of the incoming weights on the
 training and validation rows, which drives early stopping.
 
 Scoring is an Arrow-batched pandas UDF: one matrix product per layer and
@@ -14,6 +14,7 @@ batch, with the weights sent once per task as a broadcast.
 from __future__ import annotations
 
 import io
+import math
 
 import numpy as np
 import pandas as pd
@@ -132,8 +133,23 @@ ROUND_SCHEMA = T.StructType([
     T.StructField("n_train", T.LongType()), T.StructField("sse_train", T.DoubleType()),
     T.StructField("n_val", T.LongType()), T.StructField("sse_val", T.DoubleType()),
     T.StructField("rows", T.LongType()), T.StructField("weights", T.BinaryType()),
+    T.StructField("task", T.IntegerType()),
 ])
 
+# Rounds without a better loss after which the learning rate is halved.
+PLATEAU = 5
+
+
+def summed_round(parts: pd.DataFrame) -> pd.DataFrame:
+    """One row for the results of several tasks: their counts, errors and weights added up."""
+    parts = parts.sort_values("task")
+    total = None
+    for blob in parts["weights"].dropna():
+        weights = unpack(blob)
+        total = weights if total is None else [t + w for t, w in zip(total, weights)]
+    counts = parts[["n_train", "sse_train", "n_val", "sse_val", "rows"]].sum()
+    return pd.DataFrame([{**counts, "weights": None if total is None else pack(total), "task": parts["task"].iloc[0]}])
+
 
 def _frame_xy(pdf: pd.DataFrame):
     """Matrices from a batch of packed rows (``xb``, ``yb``: float64 bytes per row)."""
@@ -167,12 +183,14 @@ def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
     spark = data.sparkSession
     ship_library(spark)
     data = packed_rows(data).checkpoint(eager=True)
+    # n tasks' weights are added up in about sqrt(n) groups of sqrt(n), so neither a group nor the driver gets many
+    groups = math.isqrt(int(spark.conf.get("spark.sql.shuffle.partitions", "8"))) + 1
     params = init if init is not None else init_params(sizes, seed)
     best, best_loss, stale, history = params, np.inf, 0, []
     for rnd in range(1, rounds + 1):
         blob = spark.sparkContext.broadcast(pack(params))
 
-        def one_round(batches, rnd=rnd, blob=blob):
+        def one_round(batches, rnd=rnd, blob=blob, lr=lr):
             from pyspark import TaskContext
 
             weights = unpack(blob.value)
@@ -199,9 +217,10 @@ def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
                     n_v += yv.size
             out = pack([p * rows_t for p in local]) if rows_t else None
             yield pd.DataFrame({"n_train": [n_t], "sse_train": [sse_t], "n_val": [n_v],
-                                "sse_val": [sse_v], "rows": [rows_t], "weights": [out]})
+                                "sse_val": [sse_v], "rows": [rows_t], "weights": [out], "task": [pid]})
 
-        parts = data.mapInPandas(one_round, ROUND_SCHEMA).collect()
+        parts = (data.mapInPandas(one_round, ROUND_SCHEMA).groupBy(F.col("task") % groups)
+                 .applyInPandas(summed_round, ROUND_SCHEMA).orderBy("task").collect())
         blob.unpersist()
         n_t = sum(r.n_train for r in parts)
         n_v = sum(r.n_val for r in parts)
@@ -213,6 +232,8 @@ def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
             best, best_loss, stale = params, loss, 0
         else:
             stale += 1
+            if stale % PLATEAU == 0:
+                lr /= 2
         weighted = [unpack(r.weights) for r in parts if r.weights is not None]
         total_rows = sum(r.rows for r in parts)
         if weighted:

@@ -98,14 +98,9 @@ def fit_imitation(dataset: DataFrame, states: list[str], actions: list[str],
     return model, metrics
 
 
-# Training tasks per round. Each returns one weight vector to the driver, so
-# this caps what the driver receives per round at this many model copies.
-MAX_TRAIN_PARTITIONS = 64
-
-
 def train_partitions(df: DataFrame) -> int:
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    return max(1, min(shuffle, MAX_TRAIN_PARTITIONS))
+    """Training tasks of a round: as many as the session's shuffles have, which is set by the size of the data."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
 
 
 def regression_split_metrics(rows: DataFrame, params) -> DataFrame:

@@ -135,18 +135,25 @@ def write_manifest(spark: SparkSession, path: str, **entries) -> None:
     row.coalesce(1).write.mode("overwrite").json(path)
 
 
+def anomaly_dataset_name(driver: int | None = None) -> str:
+    return "anomaly_dataset" if driver is None else f"anomaly_dataset_car{driver}"
+
+
 def anomaly_dataset(spark: SparkSession, source: str, driver: int | None = None) -> DataFrame:
     """Gap-filled anomaly rows of all cars (or one car number), stored partitioned by race."""
     data = ds.anomaly_dataset(features_of(spark, source), driver)
-    name = "anomaly_dataset" if driver is None else f"anomaly_dataset_car{driver}"
-    path = output_path(spark, source, name)
+    path = output_path(spark, source, anomaly_dataset_name(driver))
     write_partitioned(data, path)
     return read_written(spark, path, ds.ANOMALY_COLUMNS)
 
 
 def imitation_dataset(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
     """Expert state-action rows, stored with a manifest of experts and kept columns."""
-    feats, experts = features_and_experts(spark, source, n)
+    return store_imitation_dataset(spark, source, *features_and_experts(spark, source, n), n)
+
+
+def store_imitation_dataset(spark: SparkSession, source: str, feats: DataFrame, experts: DataFrame, n: int = 5) -> DataFrame:
+    """Build the imitation dataset from driving features and rated vehicles, and store it with its manifest."""
     data, states, actions, coverage = ds.imitation_dataset(feats, experts)
     path = output_path(spark, source, "imitation_dataset")
     write_partitioned(data, path)

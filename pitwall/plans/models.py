@@ -48,8 +48,9 @@ def sequence_data(spark: SparkSession, source: str) -> DataFrame:
     return _dataset(spark, source, "sequence_dataset", dataset_plans.sequence_dataset)
 
 
-def anomaly_data(spark: SparkSession, source: str) -> DataFrame:
-    return _dataset(spark, source, "anomaly_dataset", dataset_plans.anomaly_dataset)
+def anomaly_data(spark: SparkSession, source: str, driver: int | None = None) -> DataFrame:
+    return _dataset(spark, source, dataset_plans.anomaly_dataset_name(driver),
+                    lambda session, folder: dataset_plans.anomaly_dataset(session, folder, driver))
 
 
 def save_imitation(spark: SparkSession, path: str, model: rg.ImitationModel) -> None:
@@ -216,24 +217,28 @@ def lower_percentile(scores: DataFrame, column: str, q: float) -> float:
     return kth_smallest(scores, {column: [k]})[column][k]
 
 
-def _fit_forest(spark: SparkSession, source: str, n_trees: int = 100, contamination: float = 0.1,
-                seed: int = 42):
-    data = anomaly_data(spark, source)
+def _forest_dir(spark: SparkSession, source: str, driver: int | None = None) -> str:
+    return _model_dir(spark, source, "forest" if driver is None else f"forest_car{driver}")
+
+
+def _fit_forest(spark: SparkSession, source: str, driver: int | None = None, n_trees: int = 100,
+                contamination: float = 0.1, seed: int = 42) -> tuple[fr.Forest, DataFrame]:
+    """Fit and store the forest; returns it with its rows' features, scores and predictions."""
+    data = anomaly_data(spark, source, driver)
     scaler_df = standardize(data, ANOMALY_FEATURES).toPandas()
     scaler = [(r.feature, float(r.mean), float(r.scale)) for r in scaler_df.itertuples()]
     forest = fr.fit_forest(data, ANOMALY_FEATURES, scaler, n_trees, 256, seed)
-    scored = fr.score_rows(forest, data).select("score").checkpoint(eager=True)
+    scored = fr.score_rows(forest, data).select(*ANOMALY_FEATURES, "score").checkpoint(eager=True)
     forest.cutoff = float(lower_percentile(scored, "score", contamination))
-    path = _model_dir(spark, source, "forest")
-    save_forest(spark, path, forest)
-    return forest
+    save_forest(spark, _forest_dir(spark, source, driver), forest)
+    return forest, fr.label_rows(scored, forest.cutoff)
 
 
 def forest_model(spark: SparkSession, source: str) -> fr.Forest:
-    path = _model_dir(spark, source, "forest")
+    path = _forest_dir(spark, source)
     if store.exists(spark, f"{path}/meta"):
         return load_forest(spark, path)
-    return _fit_forest(spark, source)
+    return _fit_forest(spark, source)[0]
 
 
 def feature_contributions(labelled: DataFrame, features: list[str]) -> DataFrame:
@@ -254,12 +259,14 @@ def feature_contributions(labelled: DataFrame, features: list[str]) -> DataFrame
                     "anomaly_count", "rows"))
 
 
-def isolation_forest_fit(spark: SparkSession, source: str) -> DataFrame:
-    """Fit the forest, set the cut-off, store it, and report what separates anomalies."""
-    forest = _fit_forest(spark, source)
-    data = anomaly_data(spark, source)
-    report = feature_contributions(fr.score_rows(forest, data), ANOMALY_FEATURES)
-    path = _model_dir(spark, source, "forest")
+def isolation_forest_fit(spark: SparkSession, source: str, driver: int | None = None) -> DataFrame:
+    """Fit the forest, set the cut-off, store it, and report what separates anomalies.
+
+    With ``driver`` only that car number's rows are used, and its forest is stored apart.
+    """
+    _, labelled = _fit_forest(spark, source, driver)
+    report = feature_contributions(labelled, ANOMALY_FEATURES)
+    path = _forest_dir(spark, source, driver)
     write_table(report, f"{path}/contributions")
     out = spark.read.parquet(f"{path}/contributions")
     out.where(F.col("rank") <= 5).coalesce(1).write.mode("overwrite").json(f"{path}/top_features")

@@ -120,20 +120,19 @@ def _local_root() -> str:
     return _LOCAL_ROOT[0]
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as checkpoint folder only when the session names none."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
+def dataset_key(spark: SparkSession, source: str) -> str:
+    """Short name for an input folder and its single-file tables, so outputs of different inputs never mix.
 
-
-def dataset_key(source: str) -> str:
-    """Short stable name for an input folder, so outputs of different inputs never mix."""
-    base = os.path.basename(source.rstrip("/")) or "data"
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
-    return f"{base}-{digest}"
+    A replaced file (another size or time) gives another name. Tables that are
+    folders may receive new files and keep the name, so their streams resume.
+    """
+    source = source.rstrip("/")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((s.getPath().getName(), s.getLen(), s.getModificationTime())
+                   for s in (fs.listStatus(folder) if fs.exists(folder) else []) if s.isFile())
+    digest = hashlib.sha1(repr((source, files)).encode()).hexdigest()[:10]
+    return f"{os.path.basename(source) or 'data'}-{digest}"
 
 
 _CODE_VERSION: list[str] = []
@@ -156,4 +155,4 @@ def code_version() -> str:
 
 def output_path(spark: SparkSession, source: str, *parts: str) -> str:
     """Folder for a stored result derived from the tables in ``source`` by this code version."""
-    return "/".join([checkpoint_root(spark), "pitwall", code_version(), dataset_key(source), *parts])
+    return "/".join([checkpoint_root(spark), "pitwall", code_version(), dataset_key(spark, source), *parts])

@@ -16,11 +16,27 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+# Timing-system exports that separate their columns by semicolons; others use commas.
+SEMICOLON_TABLES = {"race_results", "lap_sections"}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``source`` with its declared schema."""
+    """Read table ``name`` from folder ``source`` with its declared schema.
+
+    The table is ``<name>.parquet`` or, where there is none, ``<name>.csv``;
+    each may be one file or a folder of files.
+    """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
+        csv = f"{source.rstrip('/')}/{name}.csv"
+        if not path_exists(spark, table_path(source, name)) and path_exists(spark, csv):
+            return read_csv_table(spark, csv, name, ";" if name in SEMICOLON_TABLES else ",")
         reader = reader.schema(schema)
     return reader.parquet(table_path(source, name))
 
@@ -49,9 +65,17 @@ def read_csv_table(spark: SparkSession, paths, name: str, sep: str = ",") -> Dat
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str = "race_id") -> None:
-    """Write ``df`` partitioned by ``partition_by``; re-running replaces only the partitions written."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``partition_by``; re-running replaces only the partitions written.
+
+    Rows are first gathered by partition, in pieces of even size, so that a
+    partition gets few files. A dynamic overwrite leaves no ``_SUCCESS`` file;
+    it is added at the end, for jobs that reuse complete tables.
+    """
+    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
+    context = df.sparkSession.sparkContext
+    marker = context._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    marker.getFileSystem(context._jsc.hadoopConfiguration()).create(marker, True).close()
 
 
 def write_table(df: DataFrame, path: str) -> None:

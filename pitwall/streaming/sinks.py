@@ -10,7 +10,6 @@ the newest complete version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.sources.models import exists
 
@@ -88,14 +87,3 @@ def upsert_snapshot(updates: DataFrame, path: str, batch_id: int, keys: list[str
     else:
         merged = updates
     merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
-
-
-def batch_log(spark: SparkSession, path: str, batch_id: int, **counts) -> None:
-    """Record counts of one micro-batch (idempotent on the batch id)."""
-    cols = ", ".join(f"{k} long" for k in counts)
-    spark.createDataFrame([(batch_id, *[int(v) for v in counts.values()])], f"batch_id long, {cols}") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)

@@ -78,3 +78,15 @@ def test_semicolon_csv_with_padded_headers(spark, tmp_path):
     assert [r.lap_seconds for r in rows] == [97.428, 97.4]
     assert [r.pitted for r in rows] == [False, True]
     assert rows[1].S1_SECONDS is None and rows[0].S2_SECONDS is None
+
+
+def test_tables_are_read_from_csv_exports(spark, sf_tiny, tmp_path):
+    from pitwall.sources.tables import read_table
+
+    for name, separator in (("race_results", ";"), ("lap_sections", ";"), ("telemetry_readings", ",")):
+        stored = read_table(spark, sf_tiny, name)
+        stored.write.option("header", True).option("sep", separator).csv(str(tmp_path / f"{name}.csv"))
+        exported = read_table(spark, str(tmp_path), name)
+        assert exported.schema.simpleString() == stored.schema.simpleString()
+        assert exported.count() == stored.count()
+        assert exported.select(exported.columns[0]).distinct().count() == stored.select(stored.columns[0]).distinct().count()

@@ -167,3 +167,22 @@ def test_group_percentile_matches_numpy(spark):
     for g in "abcde":
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g] == pytest.approx(float(np.percentile(vals, 10)), abs=1e-12)
+
+
+def test_fits_beat_the_mean_on_validation_rows(spark, sf_small):
+    from pitwall.plans import models
+
+    imitation = {r.split: r for r in models.imitation_fit(spark, sf_small).collect()}
+    assert imitation["validation"].mse < imitation["validation"].baseline_mse
+    sequence = {r.split: r for r in models.sequence_fit(spark, sf_small).collect()}
+    assert sequence["validation"].mae < sequence["validation"].baseline_mae
+
+
+def test_forest_of_one_car_number(spark, sf_small):
+    from pitwall.plans import models
+
+    everyone = models.anomaly_data(spark, sf_small)
+    number = everyone.where("vehicle_number is not null").groupBy("vehicle_number").count().orderBy("vehicle_number").first()
+    report = models.isolation_forest_fit(spark, sf_small, driver=number.vehicle_number).collect()
+    assert report and {r["rows"] for r in report} == {number["count"]}
+    assert all(0 < r.anomaly_count <= 0.1 * number["count"] for r in report)
