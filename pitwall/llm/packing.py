@@ -35,8 +35,6 @@ REMEMBERED_WORDS = 400_000
 WORDS_AT_ONCE = 4000
 PIECES_TYPE = "doc_id long, piece int, start long, length long, ids binary, task int, place long"
 
-_encoders: dict[str, WordEncoder] = {}
-
 
 class WordEncoder:
     """Token ids of whole texts, made word by word.
@@ -56,10 +54,7 @@ class WordEncoder:
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
         """The worker's encoder for a tokenizer definition, made once."""
-        key = hashlib.sha256(definition.encode()).hexdigest()
-        if key not in _encoders:
-            _encoders[key] = cls(definition)
-        return _encoders[key]
+        return ta.remembered(hashlib.sha256(definition.encode()).hexdigest(), lambda: cls(definition))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""

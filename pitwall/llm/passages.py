@@ -44,6 +44,7 @@ LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Kept seeds of each text: hash, doc_id, character position, and whether the text has it earlier too."""
+    ta.forget()
     for batch in batches:
         texts, doc_ids = ta.encoded(batch.column("text")), batch.column("doc_id").to_numpy()
         for a, b in ta.blocks(texts):

@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitwall.llm import text_arrays as ta
+
 SPACE_MARK = "▁"
 WORD = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
 REMEMBERED_WORDS = 1_000_000
 # Characters of new words that are indexed together.
 INDEXED_CHARACTERS = 1_000_000
 
-_vocabularies: dict[str, Vocabulary] = {}
-
 
 class Vocabulary:
     """Pieces of a serialized SentencePiece model of BPE type with identity normalization and byte fallback."""
@@ -65,10 +65,7 @@ class Vocabulary:
     @classmethod
     def of(cls, model: bytes) -> Vocabulary:
         """The worker's vocabulary for a model, read once."""
-        key = hashlib.sha256(model).hexdigest()
-        if key not in _vocabularies:
-            _vocabularies[key] = cls(model)
-        return _vocabularies[key]
+        return ta.remembered(hashlib.sha256(model).hexdigest(), lambda: cls(model))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Piece ids of each text; none for an empty text, null for a null."""

@@ -34,6 +34,7 @@ MARKS = ta._table(*b"#*$%&<>~^_=+\\{}[]@"), ta._table(*b"|"), ta._table(*b"!?"),
 
 def measures(texts: pa.Array) -> np.ndarray:
     """Measures of each whole text (rows): length, word length, kinds of characters, repeated words and lines."""
+    ta.forget()
     values = ta.encoded(texts)
     parts = [_measures(ta.TextBlock(values[a:b])) for a, b in ta.blocks(values)]
     return np.concatenate(parts) if parts else np.zeros((0, N_MEASURES))

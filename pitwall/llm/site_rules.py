@@ -35,6 +35,7 @@ def measured(texts: pa.Array) -> pa.Array:
     earlier line. ``n_repeat_words`` counts words inside five-word windows that
     the text holds twice or more, the first time included.
     """
+    ta.forget()
     values = ta.encoded(texts)
     parts = [_counts(ta.TextBlock(values[a:b])) for a, b in ta.blocks(values)]
     columns = np.concatenate(parts, axis=1) if parts else np.zeros((len(COUNTS), 0), np.int64)

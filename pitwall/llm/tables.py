@@ -11,12 +11,13 @@ from pitwall.session import checkpoint_root
 
 
 # Whole texts may be long: few of them go to a Python worker at a time.
-TEXTS_PER_BATCH = "2000"
+TEXTS_PER_BATCH, BYTES_PER_BATCH = "2000", "8m"
 
 
 def bound_batches(spark: SparkSession) -> None:
     """Keep the Arrow batches of this session's text queries small, on both sides of the worker's pipe."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
 class SharedTables:

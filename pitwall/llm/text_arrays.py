@@ -8,13 +8,29 @@ multiple of ``BLOCK_BYTES`` (or of one text, if that is longer).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 19
 
+_remembered: dict[str, Any] = {}
+
+
+def remembered(key: str, make: Callable[[], Any]) -> Any:
+    """What a Python worker keeps from task to task, made once: one object at a time."""
+    if key not in _remembered:
+        forget()
+        _remembered[key] = make()
+    return _remembered[key]
+
+
+def forget() -> None:
+    """Free what an earlier operator's tasks left in this worker."""
+    _remembered.clear()
+
 
 def _table(*codes: int) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
@@ -40,6 +56,8 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 def encoded(texts: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; a null counts as an empty text."""
+    # Arrow keeps the memory of earlier batches, which adds up over an executor's workers
+    pa.default_memory_pool().release_unused()
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     return [value or b"" for value in texts.cast(pa.large_binary()).to_pylist()]
