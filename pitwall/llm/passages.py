@@ -10,7 +10,9 @@ A document's matches with one first document are put in order by collinear
 chaining: the best chain up to each match is looked up in a Fenwick tree, less
 a cost for the gap between them. Each chain's two stretches of text are then
 aligned word by word from a shared seed outwards, over small edits, to find the
-passage's real ends and how alike both are.
+passage's real ends and how alike both are. Where that ends before the chain
+does, the next seed beyond starts another alignment, so a chain can hold several
+passages.
 """
 
 from __future__ import annotations
@@ -76,8 +78,8 @@ def lowest_in_window(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.flatnonzero(high[at - SEED_WINDOW + 1] == keys)
 
 
-def best_chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Chains of matches that move forward in both texts: (x of the first and last match, y of the first and last).
+def best_chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int, list[int], list[int]]]:
+    """Chains of matches that move forward in both texts: x of the first and last match, y of the first and last, all x and all y.
 
     Matches are taken by x; a Fenwick tree over y holds the best score of the
     chains that end at or before a place, with the gap cost taken off. Every match is in one
@@ -110,17 +112,19 @@ def best_chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]
             at += at & -at
     used, chains = [False] * len(xs), []
     for i in sorted(range(len(xs)), key=score.__getitem__, reverse=True):
-        last = first = i
+        chain = []
         while i >= 0 and not used[i]:
             used[i] = True
-            first, i = i, before[i]
-        if first != last or not any(c[0] <= xs[first] <= c[1] for c in chains):
-            chains.append((xs[first], xs[last], ys[first], ys[last]))
+            chain.append(i)
+            i = before[i]
+        chain.reverse()
+        if len(chain) > 1 or chain and not any(c[0] <= xs[chain[0]] <= c[1] for c in chains):
+            chains.append((xs[chain[0]], xs[chain[-1]], ys[chain[0]], ys[chain[-1]], [xs[k] for k in chain], [ys[k] for k in chain]))
     return chains
 
 
 def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of each document (doc_id, ``firsts``, ``places``, ``first_places``) that may be passages."""
+    """Chains of each document (doc_id, ``firsts``, ``places``, ``first_places``) that may be passages, with the places of their seeds."""
     for batch in batches:
         rows = []
         columns = [batch.column(c) for c in ("firsts", "places", "first_places")]
@@ -131,9 +135,9 @@ def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = np.flatnonzero(np.diff(firsts[order])) + 1
             for group in np.split(order, edges):
                 rows += [(doc_id, int(firsts[group[0]]), *c) for c in best_chains(places[group], first_places[group])]
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)],
-                                         names=["doc_id", "first_id", "start", "end", "first_start", "first_end"])
+        kinds = (pa.int64(), pa.int64(), *[pa.int32()] * 4, *[pa.list_(pa.int32())] * 2)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 8, kinds)],
+                                         names=["doc_id", "first_id", "start", "end", "first_start", "first_end", "seeds", "first_seeds"])
 
 
 def stretch(one: list[str], other: list[str], i: int, j: int) -> tuple[int, int, int]:
@@ -160,21 +164,38 @@ def stretch(one: list[str], other: list[str], i: int, j: int) -> tuple[int, int,
     return best
 
 
-def aligned(texts: pa.Array, others: pa.Array, at: pa.Array, other_at: pa.Array) -> pa.Array:
-    """Align pairs of stretches from characters where both have the same seed: start and end character of the
-    passage in the first, its words and its similarity; null if it is too short or too different."""
+def word_numbers(text: str, places: list[int]) -> list[int]:
+    """How many words begin before each of the characters, which are in order and begin words themselves."""
+    numbers, number, before = [], 0, 0
+    for place in places:
+        number += len(text[before:place].encode().split())
+        numbers.append(number)
+        before = place
+    return numbers
+
+
+def aligned(texts: pa.Array, others: pa.Array, seeds_at: pa.Array, other_seeds_at: pa.Array) -> pa.Array:
+    """Align pairs of stretches from the characters where both have the same seeds: start and end character of each
+    passage in the first, its words and its similarity. Those too short or too different are left out."""
     rows = []
-    for text, other, a, b in zip(texts.to_pylist(), others.to_pylist(), at.to_pylist(), other_at.to_pylist()):
-        places = [m.span() for m in WORD.finditer(text)]
-        one, two = [text[s:e].lower() for s, e in places], WORD.findall(other.lower())
-        i, j = len(WORD.findall(text[:a])), len(WORD.findall(other[:b]))
-        right = stretch(one, two, i, j)
-        left = stretch(one[:i][::-1], two[:j][::-1], 0, 0)
-        start, end, common = i - left[0], right[0], left[2] + right[2]
-        length = max(end - start, right[1] - j + left[1], 1)
-        good = end - start >= MIN_WORDS and common >= MIN_SIMILARITY * length
-        rows.append({"start": places[start][0], "end": places[end - 1][1], "words": end - start, "similarity": common / length} if good else None)
-    return pa.array(rows, pa.struct([("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("similarity", pa.float64())]))
+    for text, other, at, other_at in zip(texts.to_pylist(), others.to_pylist(), seeds_at.to_pylist(), other_seeds_at.to_pylist()):
+        # bytes split at the separators of WORD, and only ASCII letters change, as in the seeds
+        one, two = text.encode().lower().split(), other.encode().lower().split()
+        one_back, two_back = one[::-1], two[::-1]
+        found, places, reached = [], None, 0
+        for i, j in zip(word_numbers(text, at), word_numbers(other, other_at)):
+            if i < reached:
+                continue
+            right = stretch(one, two, i, j)
+            left = stretch(one_back, two_back, len(one) - i, len(two) - j)
+            start, end, common = len(one) - left[0], right[0], left[2] + right[2]
+            reached = end
+            length = max(end - start, right[1] - len(two) + left[1], 1)
+            if end - start >= MIN_WORDS and common >= MIN_SIMILARITY * length:
+                places = places or [m.span() for m in WORD.finditer(text)]
+                found.append({"start": places[start][0], "end": places[end - 1][1], "words": end - start, "similarity": common / length})
+        rows.append(found)
+    return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("similarity", pa.float64())])))
 
 
 def seed_matches(found: DataFrame, tables: SharedTables) -> DataFrame:
@@ -218,7 +239,7 @@ def shared_passages(documents: DataFrame, tables: SharedTables) -> DataFrame:
     matches = (seed_matches(found, tables)
                .groupBy("doc_id").agg(F.collect_list(F.struct("first_id", "place", "first_place")).alias("m"))
                .select("doc_id", F.col("m.first_id").alias("firsts"), F.col("m.place").alias("places"), F.col("m.first_place").alias("first_places")))
-    chains = matches.mapInArrow(chained, "doc_id long, first_id long, start int, end int, first_start int, first_end int")
+    chains = matches.mapInArrow(chained, "doc_id long, first_id long, start int, end int, first_start int, first_end int, seeds array<int>, first_seeds array<int>")
     # a passage loses at most a window of seeds at each end; a word and its space have two characters at least
     chains = (chains.where(F.col("end") - F.col("start") >= 2 * (MIN_WORDS - 2 * (SEED_WINDOW + SEED_WORDS)))
               .withColumnRenamed("doc_id", "later_id"))
@@ -226,12 +247,16 @@ def shared_passages(documents: DataFrame, tables: SharedTables) -> DataFrame:
     with_first = (chains.join(texts, F.col("first_id") == F.col("doc_id"))
                   .select(*chains.columns, around("text", "first_start", "first_end").alias("first_part")))
     both = (with_first.join(texts, F.col("later_id") == F.col("doc_id"))
-            .select("doc_id", "first_id", "start", "first_start", "first_part", F.xxhash64("text").alias("text_key"), around("text", "start", "end").alias("part")))
-    kind = "start int, end int, words int, similarity double"
+            .select("doc_id", "first_id", "start", "first_start", "seeds", "first_seeds", "first_part", F.xxhash64("text").alias("text_key"),
+                    around("text", "start", "end").alias("part")))
+    kind = "array<struct<start: int, end: int, words: int, similarity: double>>"
     before = F.greatest(F.col("start") - MARGIN, F.lit(0))
-    # nondeterministic only by name, so that the filter below doesn't align a second time
-    passage = F.arrow_udf(aligned, kind).asNondeterministic()("part", "first_part", F.col("start") - before, F.least(F.col("first_start"), F.lit(MARGIN)))
-    return (both.select("doc_id", "text_key", "first_id", before.alias("before"), passage.alias("passage")).where("passage is not null")
+    first_before = F.greatest(F.col("first_start") - MARGIN, F.lit(0))
+    # nondeterministic only by name, so that nothing aligns a second time
+    found = F.arrow_udf(aligned, kind).asNondeterministic()(
+        "part", "first_part", F.transform("seeds", lambda x: x - before), F.transform("first_seeds", lambda x: x - first_before))
+    return (both.select("doc_id", "text_key", "first_id", before.alias("before"), found.alias("found"))
+            .select("doc_id", "text_key", "first_id", "before", F.explode("found").alias("passage"))
             .select("doc_id", "text_key", "first_id", (F.col("before") + F.col("passage.start")).alias("start"),
                     (F.col("before") + F.col("passage.end")).alias("end"), "passage.words", "passage.similarity"))
 

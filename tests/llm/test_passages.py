@@ -49,6 +49,17 @@ def test_planted_passages_are_found_and_cut(spark):
         assert cut[i]["text"] == expected and cut[i]["n_chars"] == len(expected)
 
 
+def test_passage_goes_on_after_a_long_insertion(spark):
+    rng = random.Random(7)
+    passage, new = long_words(rng, 300), long_words(rng, 12)
+    for after, expected in ((30, [270]), (60, [60, 240])):
+        copy = passage[:after] + new + passage[after:]
+        rows = [document(1, " ".join(long_words(rng, 40) + passage)), document(2, " ".join(copy + long_words(rng, 40)))]
+        found = passages.shared_passages(spark.createDataFrame(rows, SCHEMA), SharedTables(spark)).orderBy("start").collect()
+        assert [r["words"] for r in found] == expected
+        assert rows[1][1][found[-1]["start"]:found[-1]["end"]] == " ".join(passage[after:])
+
+
 def test_common_seeds_give_the_same_passages(spark, monkeypatch):
     frame = spark.createDataFrame(planted(random.Random(4))[0], SCHEMA)
     found = [set(passages.shared_passages(frame, SharedTables(spark)).collect())]
