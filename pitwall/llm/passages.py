@@ -6,6 +6,12 @@ always share a kept seed. Each seed belongs to the first document that has it
 (the smallest doc_id), and every other occurrence is matched with that one, so
 a passage in thousands of documents gives a match for each and not all pairs.
 
+The first documents with a passage's short seeds may each have only a part of
+it. Runs of 20 and of 50 words are therefore seeds too, each with a first
+document of its own: the first with a run of 50 words has a whole passage. Of
+these, too, one of every twelve neighbours is kept, so an exact repeat of 61
+words is found whatever else the earlier documents share.
+
 A document's matches with one first document are put in order by collinear
 chaining: the best chain up to each match is looked up in a Fenwick tree, less
 a cost for the gap between them. Each chain's two stretches of text are then
@@ -30,6 +36,8 @@ from pitwall.llm.tables import SharedTables
 
 SEED_WORDS = 5
 SEED_WINDOW = 12
+# Longer seeds: each is made of two of the length before, which overlap if need be; those in LONG_SEEDS are used.
+LENGTHS, LONG_SEEDS = (10, 20, 40, 50), (20, 50)
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
 # In characters: what a seed adds to a chain, what a character of gap takes away, and the largest gap.
@@ -54,8 +62,8 @@ def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends, first = block.pieces(ta.SPACE)
             keys, at = ta.windows(block.hashes(starts, ends), first, SEED_WORDS)
             text = ta.owner(first)[at]
-            chosen = lowest_in_window(keys, text)
-            keys, at, text = keys[chosen], at[chosen], text[chosen]
+            keys, chosen = runs_of_all_lengths(keys, text)
+            at, text = at[chosen], text[chosen]
             characters = np.cumsum(ta.CHARACTER[block.data]) - 1
             place = characters[starts[at]] - characters[np.minimum(block.starts[text], len(characters) - 1)]
             again = np.ones(len(keys), bool)
@@ -65,6 +73,22 @@ def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["seed", "doc_id", "place", "again"])
 
 
+def runs_of_all_lengths(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Kept seeds of SEED_WORDS words and of the lengths in LONG_SEEDS, from all runs of SEED_WORDS: hashes and places in ``keys``."""
+    places = [lowest_in_window(keys, text)]
+    found, run, size = [keys[places[0]]], keys, SEED_WORDS
+    for length in LENGTHS:
+        step, size = length - size, length
+        if len(run) <= step:
+            break
+        run = ta.mixed(run[:-step] * np.uint64(2 * length + 1) + run[step:])
+        if length in LONG_SEEDS:
+            inside = np.flatnonzero(text[: len(run)] == text[length - SEED_WORDS :])
+            places.append(inside[lowest_in_window(run[inside], text[inside])])
+            found.append(run[places[-1]])
+    return np.concatenate(found), np.concatenate(places)
+
+
 def lowest_in_window(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Positions of keys that are the smallest of some SEED_WINDOW neighbours in the same text."""
     if not len(keys):

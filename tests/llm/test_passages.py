@@ -60,6 +60,15 @@ def test_passage_goes_on_after_a_long_insertion(spark):
         assert rows[1][1][found[-1]["start"]:found[-1]["end"]] == " ".join(passage[after:])
 
 
+def test_parts_in_earlier_documents_do_not_hide_a_passage(spark):
+    rng = random.Random(8)
+    passage = long_words(rng, 60)
+    parts = [passage[:30], passage[27:], passage, passage]
+    rows = [document(i + 1, " ".join(long_words(rng, 40) + part + long_words(rng, 40))) for i, part in enumerate(parts)]
+    found = passages.shared_passages(spark.createDataFrame(rows, SCHEMA), SharedTables(spark)).collect()
+    assert {(r["doc_id"], r["first_id"], r["words"]) for r in found} == {(4, 3, 60)}
+
+
 def test_common_seeds_give_the_same_passages(spark, monkeypatch):
     frame = spark.createDataFrame(planted(random.Random(4))[0], SCHEMA)
     found = [set(passages.shared_passages(frame, SharedTables(spark)).collect())]
