@@ -130,9 +130,11 @@ class Vocabulary:
         """Ids of each word as bytes of 32-bit numbers."""
         text = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32)
         edges = self.occurrences(text)
-        start = np.flatnonzero(text)
+        # words may have NUL characters too, so their lengths tell where they end
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        word = np.repeat(np.arange(len(words)), sizes)
+        start = np.arange(len(word)) + word
         length = np.ones(len(start), np.int64)
-        word = np.cumsum(text == 0)[start]
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         while len(start):
             joined = length[:-1] + length[1:]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from corpus import SCHEMA, odd_documents, prose
@@ -35,6 +36,16 @@ def test_ids_equal_the_library_and_decode_back(spark, model):
         assert r["text"] == (text and text.replace("▁", " "))
 
 
+def test_nul_characters_become_byte_pieces(model):
+    vocabulary, library = sentence_pieces.Vocabulary(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    # made up for the test
+    texts = ["plain words before", "a\0b and \0 between\0\0", "\0", "other words after it"]
+    for _ in range(2):
+        found = [ids.tolist() for ids in vocabulary.encode(texts)]
+        assert found == [library.encode(t) for t in texts]
+        assert [vocabulary.decode(np.array(ids)) for ids in found] == texts
+
+
 def test_forgotten_words_are_found_again(model, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "REMEMBERED_WORDS", 40)
     monkeypatch.setattr(sentence_pieces, "INDEXED_CHARACTERS", 100)
