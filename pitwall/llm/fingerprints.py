@@ -6,7 +6,7 @@ paragraphs doesn't matter, and a paragraph is added or taken away by adding or
 subtracting its vector (``combined``).
 
 A vector has two parts. EXACT_LANES numbers modulo 2**32 are hashes of the whole
-paragraph; they tell different texts apart. LIKENESS_LANES numbers modulo 2**16
+paragraph; they tell different texts apart. LIKENESS_LANES numbers modulo 2**32
 add +1 or -1 for each run of up to three words in the paragraph; texts that share
 most of their word runs have close sums, which ``likeness`` measures.
 
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pitwall.llm.tables import SharedTables
 
 EXACT_LANES = 8
-LIKENESS_LANES = 64
-EXACT_RANGE, LIKENESS_RANGE = 1 << 32, 1 << 16
+LIKENESS_LANES = 128
+EXACT_RANGE, LIKENESS_RANGE = 1 << 32, 1 << 32
 # Bits i and i + 32 of a hash, counted in the two halves of a long.
 TWO_BITS = (1 << 32) + 1
 
@@ -68,9 +68,9 @@ def combined(one: Column, other: Column, sign: int = 1) -> Column:
 
 
 def as_text(lanes: Column) -> Column:
-    """A fingerprint vector in hexadecimal digits: eight for each exact lane, then four for each other lane."""
+    """A fingerprint vector in hexadecimal digits, eight for each lane."""
     digits = [F.lpad(F.hex(lanes[i]), 8, "0") for i in range(EXACT_LANES)]
-    digits += [F.lpad(F.hex(lanes[i + EXACT_LANES].bitwiseAND(F.lit(LIKENESS_RANGE - 1))), 4, "0") for i in range(LIKENESS_LANES)]
+    digits += [F.lpad(F.hex(lanes[i + EXACT_LANES].bitwiseAND(F.lit(LIKENESS_RANGE - 1))), 8, "0") for i in range(LIKENESS_LANES)]
     return F.lower(F.concat(*digits))
 
 
@@ -80,12 +80,13 @@ def likeness(one: Column, other: Column) -> Column:
     Null if either is.
     """
     def product(a: Column, b: Column) -> Column:
-        terms = [a[i + EXACT_LANES] * b[i + EXACT_LANES] for i in range(LIKENESS_LANES)]
+        # as doubles: the sum of squares of large lanes doesn't fit a long
+        terms = [a[i + EXACT_LANES].cast("double") * b[i + EXACT_LANES] for i in range(LIKENESS_LANES)]
         while len(terms) > 1:
             terms = [sum(terms[i + 1 : i + 8], terms[i]) for i in range(0, len(terms), 8)]
         return terms[0]
 
-    share = 2.0 * product(one, other) / F.nullif(product(one, one) + product(other, other), F.lit(0))
+    share = 2.0 * product(one, other) / F.nullif(product(one, one) + product(other, other), F.lit(0.0))
     return F.when(one == other, 1.0).when(one.isNotNull() & other.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(share, F.lit(0.0)))))
 
 

@@ -51,5 +51,11 @@ def test_edits_of_odd_documents(spark):
         assert by_id[i]["near_edited"] > 0.4 > by_id[i]["near_next"]
 
 
+def test_long_repetitive_text_is_like_its_edited_text(spark):
+    rows = [document(1, prose(random.Random(3), 500)), document(2, "\n".join(["word"] * 40_000))]
+    found = fingerprints.compare_with_edited(spark.createDataFrame(rows, SCHEMA), SharedTables(spark)).collect()
+    assert {r["doc_id"]: r["near_edited"] for r in found}[2] > 0.6
+
+
 def test_no_documents(spark):
     assert fingerprints.compare_with_edited(spark.createDataFrame([], SCHEMA), SharedTables(spark)).count() == 0
