@@ -1,16 +1,15 @@
 """Finds passages that documents share, with small differences, and cuts the repeats.
 
-Runs of five words are seeds. Of every twelve neighbouring seeds the one with
-the smallest hash is kept, so two documents that share sixteen words in a row
-always share a kept seed. Each seed belongs to the first document that has it
+All runs of five words are seeds, so two documents that share five words in a
+row always share a seed. Each seed belongs to the first document that has it
 (the smallest doc_id), and every other occurrence is matched with that one, so
 a passage in thousands of documents gives a match for each and not all pairs.
 
 The first documents with a passage's short seeds may each have only a part of
 it. Runs of 20 and of 50 words are therefore seeds too, each with a first
 document of its own: the first with a run of 50 words has a whole passage. Of
-these, too, one of every twelve neighbours is kept, so an exact repeat of 61
-words is found whatever else the earlier documents share.
+every twelve neighbouring long seeds the one with the smallest hash is kept, so
+an exact repeat of 61 words is found whatever else the earlier documents share.
 
 A document's matches with one first document are put in order by collinear
 chaining: the best chain up to each match is looked up in a Fenwick tree, less
@@ -42,6 +41,8 @@ MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
 # In characters: what a seed adds to a chain, what a character of gap takes away, and the largest gap.
 SEED_GAIN, GAP_COST, MAX_GAP = 30.0, 0.1, 600
+# Matches at most so many characters apart, at equal distances in both texts, are an unbroken run.
+NEAR = 16
 # Characters on both sides of a chain that the alignment may reach.
 MARGIN = 800
 # Largest edit (words on one side) that the alignment steps over, and the words that must agree after it.
@@ -74,9 +75,9 @@ def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def runs_of_all_lengths(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Kept seeds of SEED_WORDS words and of the lengths in LONG_SEEDS, from all runs of SEED_WORDS: hashes and places in ``keys``."""
-    places = [lowest_in_window(keys, text)]
-    found, run, size = [keys[places[0]]], keys, SEED_WORDS
+    """All runs of SEED_WORDS words and the kept ones of the lengths in LONG_SEEDS: hashes and places in ``keys``."""
+    places = [np.arange(len(keys))]
+    found, run, size = [keys], keys, SEED_WORDS
     for length in LENGTHS:
         step, size = length - size, length
         if len(run) <= step:
@@ -147,6 +148,18 @@ def best_chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int,
     return chains
 
 
+def corners(firsts: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Positions of a document's matches, by first document, without those inside an unbroken run of matches.
+
+    A run keeps its ends and a match in every NEAR * 4 characters, which chain as all of them would.
+    """
+    order = np.lexsort((x, x - y, firsts))
+    f, a, d = firsts[order], x[order], (x - y)[order]
+    joined = (f[1:] == f[:-1]) & (d[1:] == d[:-1]) & (a[1:] - a[:-1] <= NEAR)
+    inside = np.append(False, joined & (a[1:] // (4 * NEAR) == a[:-1] // (4 * NEAR))) & np.append(joined, False)
+    return order[~inside]
+
+
 def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of each document (doc_id, ``firsts``, ``places``, ``first_places``) that may be passages, with the places of their seeds."""
     for batch in batches:
@@ -155,7 +168,7 @@ def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts, places, first_places = (c.flatten().to_numpy() for c in columns)
         offsets = np.append(0, np.cumsum(np.diff(columns[0].offsets.to_numpy())))
         for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:]):
-            order = start + np.argsort(firsts[start:end], kind="stable")
+            order = start + corners(firsts[start:end], places[start:end], first_places[start:end])
             edges = np.flatnonzero(np.diff(firsts[order])) + 1
             for group in np.split(order, edges):
                 rows += [(doc_id, int(firsts[group[0]]), *c) for c in best_chains(places[group], first_places[group])]
@@ -174,6 +187,9 @@ def stretch(one: list[str], other: list[str], i: int, j: int) -> tuple[int, int,
             if score >= top:
                 top, best = score, (i, j, common)
             continue
+        near, other_near = one[i : i + MAX_EDIT + AGREE_AFTER], other[j : j + MAX_EDIT + AGREE_AFTER]
+        if set(zip(*(near[k:] for k in range(AGREE_AFTER)))).isdisjoint(zip(*(other_near[k:] for k in range(AGREE_AFTER)))):
+            break
         for edit in range(1, MAX_EDIT + 1):
             steps = [(edit, edit), *((edit, k) for k in range(edit)), *((k, edit) for k in range(edit))]
             found = next(((p, q) for p, q in steps if one[i + p : i + p + AGREE_AFTER] == other[j + q : j + q + AGREE_AFTER]
@@ -264,9 +280,7 @@ def shared_passages(documents: DataFrame, tables: SharedTables) -> DataFrame:
                .groupBy("doc_id").agg(F.collect_list(F.struct("first_id", "place", "first_place")).alias("m"))
                .select("doc_id", F.col("m.first_id").alias("firsts"), F.col("m.place").alias("places"), F.col("m.first_place").alias("first_places")))
     chains = matches.mapInArrow(chained, "doc_id long, first_id long, start int, end int, first_start int, first_end int, seeds array<int>, first_seeds array<int>")
-    # a passage loses at most a window of seeds at each end; a word and its space have two characters at least
-    chains = (chains.where(F.col("end") - F.col("start") >= 2 * (MIN_WORDS - 2 * (SEED_WINDOW + SEED_WORDS)))
-              .withColumnRenamed("doc_id", "later_id"))
+    chains = chains.withColumnRenamed("doc_id", "later_id")
     # both joins read the same shuffled texts
     with_first = (chains.join(texts, F.col("first_id") == F.col("doc_id"))
                   .select(*chains.columns, around("text", "first_start", "first_end").alias("first_part")))
@@ -282,7 +296,9 @@ def shared_passages(documents: DataFrame, tables: SharedTables) -> DataFrame:
     return (both.select("doc_id", "text_key", "first_id", before.alias("before"), found.alias("found"))
             .select("doc_id", "text_key", "first_id", "before", F.explode("found").alias("passage"))
             .select("doc_id", "text_key", "first_id", (F.col("before") + F.col("passage.start")).alias("start"),
-                    (F.col("before") + F.col("passage.end")).alias("end"), "passage.words", "passage.similarity"))
+                    (F.col("before") + F.col("passage.end")).alias("end"), "passage.words", "passage.similarity")
+            # several chains can lead to one passage
+            .distinct())
 
 
 def without(text: Column, starts: Column, ends: Column) -> Column:

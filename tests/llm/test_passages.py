@@ -69,6 +69,18 @@ def test_parts_in_earlier_documents_do_not_hide_a_passage(spark):
     assert {(r["doc_id"], r["first_id"], r["words"]) for r in found} == {(4, 3, 60)}
 
 
+def test_passages_with_many_small_changes_are_found(spark):
+    rng = random.Random(10)
+    for every in (8, 6):
+        rows = []
+        for i in range(40):
+            passage = long_words(rng, 60)
+            changed = [w if k % every else "changed" + w for k, w in enumerate(passage, 1)]
+            rows += [document(1000 * side + i, " ".join(long_words(rng, 40) + part + long_words(rng, 40))) for side, part in enumerate((passage, changed))]
+        found = passages.shared_passages(spark.createDataFrame(rows, SCHEMA), SharedTables(spark)).collect()
+        assert {(r["doc_id"], r["first_id"]) for r in found} == {(1000 + i, i) for i in range(40)}
+
+
 def test_common_seeds_give_the_same_passages(spark, monkeypatch):
     frame = spark.createDataFrame(planted(random.Random(4))[0], SCHEMA)
     found = [set(passages.shared_passages(frame, SharedTables(spark)).collect())]
