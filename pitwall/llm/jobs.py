@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import fingerprints, language, packing, passages, sentence_pieces, simhash, site_quality, site_rules, toxicity, url_filter
+from pitwall.llm import (fingerprints, language, packing, passages, sentence_pieces, simhash, site_quality, site_rules, toxicity, url_filter,
+                         web_archive)
 from pitwall.llm.tables import SharedTables, bound_batches
 from pitwall.session import ship_library
 
@@ -108,3 +109,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.shared_passages(read(spark, folder, "documents"), SharedTables(spark))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives and read each back by its address: kind of record, and size and hash of the payload."""
+    pages, tables = read(spark, folder, "pages"), SharedTables(spark)
+    archive = web_archive.write_archive(pages, f"{tables.root}/web-archive", tables)
+    payload = {"payload_bytes": F.length("payload").cast("long"), "sha256": F.sha2("payload", 256)}
+    records = tables.store(archive.records(pages, tables).withColumns(payload).drop("payload", "url"))
+    # a revisit has the payload of the response that it refers to
+    full = records.where("refers_to is null").select(F.col("page_id").alias("holder"), F.col("sha256").alias("payload_digest"), "payload_bytes").distinct()
+    return (records.drop("sha256", "payload_bytes").withColumn("holder", F.coalesce("refers_to", "page_id")).join(full, ["holder", "payload_digest"])
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
