@@ -13,13 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.sources.models import exists
 
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def run_available(writer, checkpoint: str, query_name: str | None = None) -> None:
-    """Start ``writer`` (a DataStreamWriter) on everything available now and wait for it."""
+    """Start ``writer`` (a DataStreamWriter) on everything available now and wait for it.
+
+    No batches without data are run: state with a time limit asks for them without end.
+    """
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         w = w.queryName(query_name)
-    q = w.start()
+    conf = SparkSession.active().conf
+    before = conf.get(EMPTY_BATCHES)
+    conf.set(EMPTY_BATCHES, "false")
+    try:
+        q = w.start()
+    finally:
+        conf.set(EMPTY_BATCHES, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
