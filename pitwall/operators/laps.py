@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.expressions import parse_duration, strip_ws
+from pitwall.operators.asof import latest_mark
 
 
 def ranked_results(results: DataFrame) -> DataFrame:
@@ -118,3 +119,23 @@ def sector_driving_profile(features: DataFrame, experts: DataFrame) -> DataFrame
                  F.avg("throttle_position").alias("avg_throttle"),
                  F.avg("total_brake_pressure").alias("avg_brake_pressure"),
                  F.avg("steering_consistency").alias("avg_steering_consistency")))
+
+
+# The logger's lap number when it has lost count.
+LOST_LAP = 32768
+
+
+def repaired_laps(readings: DataFrame, marks: DataFrame) -> DataFrame:
+    """Distinct readings with missing and glitched lap numbers replaced by the lap that the car's timing marks tell.
+
+    Adds ``reported_lap`` and ``source``: 'reported', 'marks', or 'none' where no
+    mark of the car lies at or before the reading.
+    """
+    known = F.col("lap").isNotNull() & (F.col("lap") != LOST_LAP)
+    distinct = readings.dropDuplicates(["seq"]).withColumn("reported_lap", F.col("lap"))
+    told = marks.where(F.col("meta_event").isin("lap_start", "lap_time")).select(
+        "race_id", "vehicle_id", "timestamp", (F.col("lap") + (F.col("meta_event") == "lap_time").cast("int")).alias("marked_lap"))
+    lost = latest_mark(distinct.where(~known), told, ["race_id", "vehicle_id"], "timestamp", "marked_lap")
+    source = F.when(F.col("marked_lap").isNotNull(), "marks").otherwise("none")
+    return (distinct.where(known).withColumn("source", F.lit("reported"))
+            .unionByName(lost.withColumns({"lap": F.col("marked_lap"), "source": source}).drop("marked_lap")))

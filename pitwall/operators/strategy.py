@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.expressions import clip
+from pitwall.functions.expressions import clip, parse_duration
 from pitwall.operators.laps import pitted_flag
 
 
@@ -27,6 +27,15 @@ def recorded_laps(laps: DataFrame) -> DataFrame:
                  F.min("POSITION").alias("POSITION")))
 
 
+def with_stints(rows: DataFrame) -> DataFrame:
+    """Recorded laps with the pit stops up to each, the stint it belongs to and the tires' age in laps."""
+    pitted = F.col("pitted").cast("int")
+    stops = F.sum(pitted).over(car_laps().rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    stint = Window.partitionBy("race_id", "NUMBER", "stint").orderBy("LAP_NUMBER")
+    return (rows.withColumn("stops", stops).withColumn("stint", F.col("stops") - pitted)
+            .withColumn("tire_age", F.row_number().over(stint).cast("int")))
+
+
 def lap_aggression(policy_log: DataFrame, default: float = 0.5) -> DataFrame:
     """Logged aggression per (race, car, step): action[1] of the lowest transition id, clipped to [0, 1]."""
     picked = (policy_log.groupBy("race_id", "car_number", "step")
@@ -41,14 +50,10 @@ def stint_cost(laps: DataFrame, policy_log: DataFrame, base: float = 97.0, wear:
     rows = (recorded_laps(laps)
             .join(lap_aggression(policy_log), ["race_id", "NUMBER", "LAP_NUMBER"], "left")
             .withColumn("aggression", F.coalesce(F.col("aggression"), F.lit(float(default_aggression)))))
-    pitted = F.col("pitted").cast("int")
-    rows = (rows.withColumn("stops", F.sum(pitted).over(car_laps().rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-            .withColumn("stint", F.col("stops") - pitted))
-    stint_w = Window.partitionBy("race_id", "NUMBER", "stint").orderBy("LAP_NUMBER")
     model = (F.lit(base) + F.lit(wear) * F.col("tire_age")
              - F.lit(push_gain) * (F.lit(1.0) - F.col("aggression"))
              + F.when(F.col("pitted"), F.lit(pit_loss)).otherwise(F.lit(0.0)))
-    return (rows.withColumn("tire_age", F.row_number().over(stint_w).cast("int"))
+    return (with_stints(rows)
             .withColumn("model_lap_time", model)
             .withColumn("running_time", F.sum("model_lap_time").over(
                 car_laps().rowsBetween(Window.unboundedPreceding, 0)))
@@ -154,3 +159,53 @@ def recent_transition_sample(transitions: DataFrame, pool_size: int = 10_000, ba
     if pool.count() < batch:
         return drawn.limit(0)
     return drawn
+
+
+def calibration(laps: DataFrame) -> DataFrame:
+    """Each race's base lap time, tire wear per lap and pit stop loss, by least squares.
+
+    Clean laps (timed, green flag, no stop, not the first) of a race share one slope
+    of lap time on tire age, and each car has its own intercept. The slope needs only
+    sums per car. A stop's loss is what a pitted lap took beyond its car's fitted time;
+    the race's median counts. Estimates are null where no car has clean laps at two tire ages.
+    """
+    facts = laps.groupBy("race_id", "NUMBER", "LAP_NUMBER").agg(F.min(parse_duration("LAP_TIME")).alias("seconds"),
+                                                                F.bool_and(F.col("FLAG_AT_FL") == "GF").alias("green"))
+    timed = with_stints(recorded_laps(laps)).join(facts, ["race_id", "NUMBER", "LAP_NUMBER"])
+    clean = F.col("seconds").isNotNull() & F.col("green") & ~F.col("pitted") & (F.col("LAP_NUMBER") > 1)
+    age, seconds = F.when(clean, F.col("tire_age")), F.when(clean, F.col("seconds"))
+    cars = timed.groupBy("race_id", "NUMBER").agg(
+        F.count(age).alias("n"), F.avg(age).alias("mean_age"), F.avg(seconds).alias("mean_seconds"),
+        F.var_pop(age).alias("spread"), F.covar_pop(age, seconds).alias("shared"))
+    races = cars.groupBy("race_id").agg(
+        (F.sum(F.col("n") * F.col("shared")) / F.nullif(F.sum(F.col("n") * F.col("spread")), F.lit(0.0))).alias("slope"),
+        F.sum("n").alias("clean_laps"), F.sum(F.col("n") * F.col("mean_age")).alias("ages"), F.sum(F.col("n") * F.col("mean_seconds")).alias("times"))
+    fitted = F.col("mean_seconds") + F.col("slope") * (F.col("tire_age") - F.col("mean_age"))
+    stops = (timed.where("pitted and seconds is not null").join(cars.where("n > 0"), ["race_id", "NUMBER"]).join(races.select("race_id", "slope"), "race_id")
+             .groupBy("race_id").agg(F.median(F.col("seconds") - fitted).alias("pit_loss_seconds"), F.count("*").alias("pit_laps")))
+    return races.join(stops, "race_id", "left").select(
+        "race_id", ((F.col("times") - F.col("slope") * F.col("ages")) / F.col("clean_laps")).alias("base_lap_seconds"),
+        F.col("slope").alias("tire_seconds_per_lap"), "pit_loss_seconds", "clean_laps", F.coalesce("pit_laps", F.lit(0)).alias("pit_laps"))
+
+
+def backtest(transitions: DataFrame, gamma: float = 0.99) -> DataFrame:
+    """What return a policy would have earned in each race, from logged episodes weighted by how likely it was to act so.
+
+    ``transitions`` are distinct, with ``new_log_prob``, the policy's log-density of
+    the logged action. An episode counts up to its first ``done``. Weights are kept as
+    logarithms until a race's largest is taken off, so that extreme ones stay finite.
+    """
+    steps = Window.partitionBy("episode_id").orderBy("step", "transition_id")
+    before = steps.rowsBetween(Window.unboundedPreceding, -1)
+    played = (transitions.withColumns({"over": F.coalesce(F.max(F.col("done")).over(before), F.lit(False)), "at": F.row_number().over(steps) - 1}).where("not over"))
+    episodes = played.groupBy("race_id", "episode_id").agg(
+        F.sum(F.col("reward") * F.pow(F.lit(gamma), "at")).alias("earned"), F.sum(F.col("new_log_prob") - F.col("log_prob")).alias("log_weight"))
+    weight = F.exp(F.col("log_weight") - F.max("log_weight").over(Window.partitionBy("race_id")))
+    weighted = episodes.withColumn("weight", weight)
+    mean = F.sum(F.col("weight") * F.col("earned")) / F.sum("weight")
+    effective = F.pow(F.sum("weight"), 2) / F.sum(F.col("weight") * F.col("weight"))
+    # rounding may not carry a mean beyond its values
+    return weighted.groupBy("race_id").agg(
+        F.count("*").alias("episodes"), F.avg("earned").alias("logged_return"),
+        F.greatest(F.min("earned"), F.least(F.max("earned"), mean)).alias("policy_return"),
+        F.greatest(F.lit(1.0), F.least(F.count("*").cast("double"), effective)).alias("effective_episodes"))

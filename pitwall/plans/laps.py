@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import laps as lp
 from pitwall.session import output_path
-from pitwall.sources.tables import read_table, read_written, write_partitioned, write_table
+from pitwall.sources.tables import read_table, read_written, table_path, write_partitioned, write_table
 
 # Timing text to seconds (DuckDB), the same rule as ``parse_duration``:
 # trimmed; a number, M:S or H:M:S; anything else null.
@@ -83,6 +83,20 @@ SELECT race_id, NUMBER, LAP_NUMBER, lap_seconds,
 FROM l WINDOW w AS (PARTITION BY race_id, NUMBER ORDER BY LAP_NUMBER)
 """
 
+# Each reading's lap: as reported, or that of the car's latest timing mark (DuckDB).
+LAP_NUMBER_REPAIR_SQL = """
+WITH marks AS (
+  SELECT race_id, vehicle_id, "timestamp" AS marked, max(lap + CAST(meta_event = 'lap_time' AS INTEGER)) AS marked_lap
+  FROM lap_marks WHERE meta_event IN ('lap_start', 'lap_time') GROUP BY ALL
+), readings AS (SELECT DISTINCT ON (seq) * FROM telemetry_readings)
+SELECT seq, r.race_id, r.vehicle_id, r."timestamp", lap AS reported_lap,
+       CASE WHEN lap <> 32768 THEN lap ELSE marked_lap END AS lap,
+       CASE WHEN lap <> 32768 THEN 'reported' WHEN marked_lap IS NOT NULL THEN 'marks' ELSE 'none' END AS source
+FROM readings r ASOF LEFT JOIN marks m
+  ON r.race_id = m.race_id AND r.vehicle_id = m.vehicle_id AND r."timestamp" >= m.marked
+"""
+
+REPAIR_COLUMNS = ["seq", "race_id", "vehicle_id", "timestamp", "reported_lap", "lap", "source"]
 RESULT_COLUMNS = ["race_id", "NUMBER", "STATUS", "LAPS", "CLASS", "fl_time_seconds", "rank"]
 LAP_COLUMNS = ["race_id", "NUMBER", "LAP_NUMBER", "LAP_TIME", "lap_seconds", "S1_SECONDS",
                "S2_SECONDS", "S3_SECONDS", "POSITION", "FLAG_AT_FL", "pitted"]
@@ -122,3 +136,11 @@ def scan_lap_markers(spark: SparkSession, source: str) -> DataFrame:
 def lap_degradation_features(spark: SparkSession, source: str) -> DataFrame:
     """Per car and lap: lap time change, lap count, rolling mean and sector losses."""
     return lp.lap_degradation(read_table(spark, source, "lap_sections"))
+
+
+def lap_number_repair(spark: SparkSession, source: str) -> DataFrame:
+    """Every reading with its true lap; the whole readings are stored as a table that ``ingest_telemetry`` can read."""
+    repaired = lp.repaired_laps(read_table(spark, source, "telemetry_readings"), read_table(spark, source, "lap_marks"))
+    path = table_path(output_path(spark, source, "repaired_readings"), "telemetry_readings")
+    write_partitioned(repaired, path)
+    return read_written(spark, path, REPAIR_COLUMNS)

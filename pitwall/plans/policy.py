@@ -160,3 +160,10 @@ def policy_objective(spark: SparkSession, source: str, clip: float = 0.2, ent_co
         F.avg(ratio).alias("mean_ratio"),
         F.avg(F.when((ratio < F.lit(1 - clip)) | (ratio > F.lit(1 + clip)), 1.0).otherwise(0.0))
         .alias("clip_fraction"))
+
+
+def policy_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """What return the stored policy would have earned in each logged race."""
+    policy, value = policy_model(spark, source)
+    density = pl.objective_columns(policy, value, spark)(F.col("state"), F.col("action"))["new_log_prob"]
+    return st.backtest(st.distinct_transitions(read_table(spark, source, "policy_log")).withColumn("new_log_prob", density))

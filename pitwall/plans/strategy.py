@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import strategy as st
+from pitwall.plans.laps import LAP_SECONDS
 from pitwall.sources.tables import read_table
 
 # Recorded laps with logged aggression, stint tire age, stops and modelled time (DuckDB).
@@ -112,6 +113,28 @@ SELECT transition_id, return, raw_advantage, (raw_advantage - m.m) / (m.s + 1e-8
 FROM v CROSS JOIN m
 """
 
+# One slope of lap time on tire age per race, an intercept per car, and the median loss of pitted laps (DuckDB).
+STRATEGY_CALIBRATION_SQL = f"""
+WITH t AS (
+  SELECT c.race_id, c.NUMBER, c.LAP_NUMBER, c.pitted, c.tire_age, s.seconds,
+         s.seconds IS NOT NULL AND s.green AND NOT c.pitted AND c.LAP_NUMBER > 1 AS clean
+  FROM ({_STINT_BASE_SQL}) c JOIN (
+    SELECT race_id, NUMBER, LAP_NUMBER, min({LAP_SECONDS}) AS seconds, bool_and(FLAG_AT_FL = 'GF') AS green
+    FROM lap_sections GROUP BY ALL) s USING (race_id, NUMBER, LAP_NUMBER)
+), d AS (
+  SELECT *, avg(tire_age) FILTER (clean) OVER w AS mean_age, avg(seconds) FILTER (clean) OVER w AS mean_seconds
+  FROM t WINDOW w AS (PARTITION BY race_id, NUMBER)
+), r AS (
+  SELECT race_id, sum((tire_age - mean_age) * (seconds - mean_seconds)) FILTER (clean)
+                  / nullif(sum(pow(tire_age - mean_age, 2)) FILTER (clean), 0) AS slope
+  FROM d GROUP BY race_id
+)
+SELECT race_id, avg(seconds - slope * tire_age) FILTER (clean) AS base_lap_seconds, any_value(slope) AS tire_seconds_per_lap,
+       median(seconds - mean_seconds - slope * (tire_age - mean_age)) FILTER (pitted) AS pit_loss_seconds,
+       count(*) FILTER (clean) AS clean_laps, count(*) FILTER (pitted AND seconds IS NOT NULL AND mean_age IS NOT NULL) AS pit_laps
+FROM d JOIN r USING (race_id) GROUP BY race_id
+"""
+
 STINT_COLUMNS = ["race_id", "NUMBER", "LAP_NUMBER", "pitted", "aggression", "tire_age", "stops",
                  "model_lap_time", "running_time"]
 RETURN_COLUMNS = ["transition_id", "episode_id", "step", "reward", "done", "return"]
@@ -162,3 +185,8 @@ def advantages(spark: SparkSession, source: str) -> DataFrame:
 def recent_transition_sample(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """A repeatable batch of 64 transitions from the 10,000 most recent."""
     return st.recent_transition_sample(transitions(spark, source), seed=seed).select(*SAMPLE_COLUMNS)
+
+
+def strategy_calibration(spark: SparkSession, source: str) -> DataFrame:
+    """Each race's measured base lap time, tire wear per lap and pit stop loss."""
+    return st.calibration(read_table(spark, source, "lap_sections"))

@@ -42,26 +42,27 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, paths, name: str, sep: str = ",") -> DataFrame:
-    """Read timing-system CSV exports (``;``-separated results and lap analysis).
-
-    Header names may carry leading spaces; they are trimmed and columns are
-    bound by name to the declared schema, so extra columns are ignored and
-    missing ones are null.
+    """Read delimited text exports of table ``name`` without loss.
+
+    Quoted values may hold separators, line breaks and doubled quotes; text keeps
+    its padding. Header names are trimmed and bound by name to the declared
+    schema, so extra columns are ignored and missing ones are null. Empty text is
+    null. In files whose lines end in CR LF, line breaks within values become LF.
+    All files of ``paths`` must have the same columns in the same order.
+    A file is read by one task, as its line breaks may lie within values.
     """
     from pyspark.sql import functions as F
 
-    raw = (spark.read.option("header", True).option("sep", sep)
-           .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
-           .option("mode", "PERMISSIVE").csv(paths))
-    trimmed = raw.toDF(*[c.strip() for c in raw.columns])
-    schema = TABLE_SCHEMAS[name]
-    cols = []
-    for field in schema.fields:
-        if field.name in trimmed.columns:
-            cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return trimmed.select(*cols)
+    raw = spark.read.options(header=True, sep=sep, quote='"', escape='"', multiLine=True, maxCharsPerColumn=-1,
+                             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(paths)
+    named = raw.toDF(*[c.strip() for c in raw.columns])
+
+    def column(field):
+        if field.name not in named.columns:
+            return F.lit(None).cast(field.dataType)
+        return F.nullif(F.col(f"`{field.name}`"), F.lit("")).try_cast(field.dataType)
+
+    return named.select(*[column(field).alias(field.name) for field in TABLE_SCHEMAS[name].fields])
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str = "race_id") -> None:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta
+
 from frames import assert_same_rows, duckdb_frame
 
+from pitwall.operators.asof import latest_mark
 from pitwall.plans import laps as lap_plans
+from pitwall.plans import telemetry as telemetry_plans
 
 
 def test_race_results(spark, sf_small):
@@ -90,3 +95,34 @@ def test_tables_are_read_from_csv_exports(spark, sf_tiny, tmp_path):
         assert exported.schema.simpleString() == stored.schema.simpleString()
         assert exported.count() == stored.count()
         assert exported.select(exported.columns[0]).distinct().count() == stored.select(stored.columns[0]).distinct().count()
+
+
+def test_latest_mark_equals_a_plain_search(spark):
+    rng = random.Random(3)
+    start = datetime(2026, 3, 1)
+    times = [start + timedelta(milliseconds=500 * rng.randrange(2000)) for _ in range(700)]
+    # most events belong to one car; some have no time, some cars no marks
+    events = [(i, "hot" if i % 10 else f"car{i % 30}", None if i % 97 == 5 else t) for i, t in enumerate(times)]
+    marks = [("hot" if i % 3 else "car10", t, rng.randrange(50)) for i, t in enumerate(times[:40] + times[:5])]
+    marks += [("hot", None, 99)]
+    found = latest_mark(spark.createDataFrame(events, "id int, car string, at timestamp"),
+                        spark.createDataFrame(marks, "car string, at timestamp, lap int"), ["car"], "at", "lap", seconds=60).collect()
+    expected = {}
+    for i, car, at in events:
+        before = [(t, lap) for c, t, lap in marks if at and t and c == car and t <= at]
+        expected[i] = max(before)[1] if before else None
+    assert len(found) == len(events) and {r.id: r.lap for r in found} == expected
+
+
+def test_lap_numbers_are_repaired(spark, sf_small):
+    found = lap_plans.lap_number_repair(spark, sf_small)
+    assert_same_rows(found, duckdb_frame(lap_plans.LAP_NUMBER_REPAIR_SQL, sf_small), ["seq"])
+    assert {r.source for r in found.select("source").distinct().collect()} >= {"reported", "marks"}
+
+
+def test_repaired_readings_can_be_ingested(spark, sf_tiny):
+    from pitwall.session import output_path
+
+    lap_plans.lap_number_repair(spark, sf_tiny)
+    wide = telemetry_plans.ingest_telemetry(spark, output_path(spark, sf_tiny, "repaired_readings"))
+    assert wide.count() > 0 and wide.where("lap = 32768").isEmpty()
