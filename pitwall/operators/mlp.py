@@ -68,10 +68,27 @@ def backward(params: list[np.ndarray], acts: list[np.ndarray], grad_out: np.ndar
     return grads
 
 
+def input_gradient(params: list[np.ndarray], acts: list[np.ndarray], grad_out: np.ndarray, keep=None) -> np.ndarray:
+    """Gradient of the same loss for the network's input."""
+    g = grad_out
+    for i in reversed(range(1, len(params) // 2)):
+        g = (g @ params[2 * i].T) * (acts[i] > 0)
+        if keep is not None:
+            g = g * keep[i - 1]
+    return g @ params[0].T
+
+
 def predict(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
     return forward(params, x)[0]
 
 
+class Perceptron:
+    """The network of this module, as ``fit`` and ``apply`` take it. Others have the same two functions."""
+
+    forward = staticmethod(forward)
+    backward = staticmethod(backward)
+
+
 def pack(params: list[np.ndarray]) -> bytes:
     buf = io.BytesIO()
     np.savez(buf, *params)
@@ -93,7 +110,7 @@ def _clip_norm(grads, max_norm):
 
 
 def local_adam(params, x, y, epochs: int, batch: int, lr: float, seed: int,
-               dropout: float = 0.0, clip_norm: float | None = None, state=None):
+               dropout: float = 0.0, clip_norm: float | None = None, state=None, network=Perceptron):
     """Mini-batch Adam on some of a task's rows, starting from ``params``.
 
     ``state`` carries the optimizer moments from the task's previous batch;
@@ -116,9 +133,9 @@ def local_adam(params, x, y, epochs: int, batch: int, lr: float, seed: int,
             if dropout > 0:
                 keep = [(rng.random((len(idx), params[2 * i].shape[1])) >= dropout) / (1 - dropout)
                         for i in range(n_hidden)]
-            out, acts = forward(params, xb, keep)
+            out, acts = network.forward(params, xb, keep)
             grad_out = 2.0 * (out - yb) / (len(idx) * yb.shape[1])
-            grads = _clip_norm(backward(params, acts, grad_out, keep), clip_norm)
+            grads = _clip_norm(network.backward(params, acts, grad_out, keep), clip_norm)
             t += 1
             for k, g in enumerate(grads):
                 m[k] = b1 * m[k] + (1 - b1) * g
@@ -173,7 +190,7 @@ def packed_rows(data: DataFrame) -> DataFrame:
 
 def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
         local_epochs: int = 1, batch: int = 256, lr: float = 1e-3, seed: int = 42,
-        dropout: float = 0.0, clip_norm: float | None = None, init=None):
+        dropout: float = 0.0, clip_norm: float | None = None, init=None, network=Perceptron):
     """Fit on rows with ``x``, ``y`` (arrays of doubles) and ``split`` ('train'/'validation').
 
     Returns ``(best_params, history)``: the weights with the lowest
@@ -206,14 +223,14 @@ def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
                 xt, yt = _frame_xy(train)
                 xv, yv = _frame_xy(val)
                 if len(xt):
-                    sse_t += float(((predict(weights, xt) - yt) ** 2).sum())
+                    sse_t += float(((network.forward(weights, xt)[0] - yt) ** 2).sum())
                     n_t += yt.size
                     rows_t += len(xt)
                     local, opt = local_adam(local, xt, yt, local_epochs, batch, lr,
                                             seed * 1_000_003 + rnd * 1009 + pid * 101 + j,
-                                            dropout, clip_norm, opt)
+                                            dropout, clip_norm, opt, network)
                 if len(xv):
-                    sse_v += float(((predict(weights, xv) - yv) ** 2).sum())
+                    sse_v += float(((network.forward(weights, xv)[0] - yv) ** 2).sum())
                     n_v += yv.size
             out = pack([p * rows_t for p in local]) if rows_t else None
             yield pd.DataFrame({"n_train": [n_t], "sse_train": [sse_t], "n_val": [n_v],
@@ -243,7 +260,7 @@ def fit(data: DataFrame, sizes: list[int], rounds: int = 50, patience: int = 10,
     return best, history
 
 
-def predict_udf(params: list[np.ndarray], sc) -> callable:
+def predict_udf(params: list[np.ndarray], sc, network=Perceptron) -> callable:
     """Pandas UDF mapping an array<double> input column to an array<double> output."""
     from pyspark.sql import SparkSession
 
@@ -256,11 +273,11 @@ def predict_udf(params: list[np.ndarray], sc) -> callable:
         if len(x) == 0:
             return pd.Series([], dtype=object)
         mat = np.stack(x.to_numpy()).astype(np.float64)
-        out = predict(weights, mat)
+        out = network.forward(weights, mat)[0]
         return pd.Series(list(out))
 
     return score
 
 
-def apply(params: list[np.ndarray], x: Column, spark) -> Column:
-    return predict_udf(params, spark.sparkContext)(x)
+def apply(params: list[np.ndarray], x: Column, spark, network=Perceptron) -> Column:
+    return predict_udf(params, spark.sparkContext, network)(x)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import mlp
 from pitwall.operators.datasets import split_of
+from pitwall.operators.recurrent import Recurrent
+from pitwall.schemas import SERIES_KEYS
 
 
 class ModelInputError(ValueError):
@@ -87,9 +89,10 @@ def fit_imitation(dataset: DataFrame, states: list[str], actions: list[str],
     train = data.where(F.col("split") == "train")
     state_scaler = fit_scaler(train, states)
     action_scaler = fit_scaler(train, actions)
-    rows = data.select(scaled(states, state_scaler).alias("x"),
-                       scaled(actions, action_scaler).alias("y"), "split")
-    rows = rows.repartition(train_partitions(rows), F.xxhash64("x")).checkpoint(eager=True)
+    # by row, not by value: the equal rows of a parked car are spread over tasks
+    spread = data.repartition(train_partitions(data), *SERIES_KEYS, "ts")
+    rows = spread.select(scaled(states, state_scaler).alias("x"),
+                         scaled(actions, action_scaler).alias("y"), "split").checkpoint(eager=True)
     sizes = [len(states), *hidden, len(actions)]
     params, history = mlp.fit(rows, sizes, rounds, patience, 1, batch, lr, seed, dropout)
     model = ImitationModel(params, states, actions, state_scaler, action_scaler,
@@ -123,6 +126,11 @@ class SequenceModel:
     target_scaler: Scaler
     meta: dict = field(default_factory=dict)
 
+    @property
+    def network(self):
+        """The network that ``params`` belong to."""
+        return Recurrent(len(self.features), tuple(self.meta["units"]), tuple(self.meta["dense"]))
+
     def scaled_window(self, window: Column) -> Column:
         stats = [(m, s) for _, m, s in self.feature_scaler]
         width = len(stats)
@@ -133,7 +141,7 @@ class SequenceModel:
             f"sequence windows must be {self.window} rows of {width} values")))
 
     def forecast(self, window: Column, spark) -> Column:
-        out = mlp.apply(self.params, self.scaled_window(window), spark)
+        out = mlp.apply(self.params, self.scaled_window(window), spark, self.network)
         return unscaled(out, self.target_scaler, 0)
 
 
@@ -144,24 +152,28 @@ def sequence_scalers(train: DataFrame, features: list[str]):
     return fit_scaler(rows, features), fit_scaler(train, ["target"])
 
 
-def fit_sequence(dataset: DataFrame, features: list[str], window: int = 10, hidden=(64, 32),
+def fit_sequence(dataset: DataFrame, features: list[str], window: int = 10, units=(32,), dense=(32,),
                  rounds: int = 50, patience: int = 10, batch: int = 64, lr: float = 1e-3,
                  seed: int = 42, clip_norm: float = 1.0):
-    """Fit the next-step forecaster on flattened windows; returns the model and per-split metrics."""
+    """Fit the recurrent next-step forecaster; returns the model and per-split metrics.
+
+    ``units`` are the sizes of its recurrent layers and ``dense`` those of the layers after them.
+    """
     data = with_split(dataset, seed)
     feat_scaler, target_scaler = sequence_scalers(data.where(F.col("split") == "train"), features)
-    model = SequenceModel([], features, window, feat_scaler, target_scaler)
+    model = SequenceModel([], features, window, feat_scaler, target_scaler, {"units": list(units), "dense": list(dense)})
     tm, ts = target_scaler[0][1], target_scaler[0][2]
-    rows = data.select(model.scaled_window(F.col("window")).alias("x"),
+    # by row, not by value: the equal windows of a parked car are spread over tasks
+    spread = data.repartition(train_partitions(data), *SERIES_KEYS, "target_ts")
+    rows = spread.select(model.scaled_window(F.col("window")).alias("x"),
                        F.array((F.col("target") - F.lit(tm)) / F.lit(ts)).alias("y"),
                        "split", "target")
-    rows = rows.repartition(train_partitions(rows), F.xxhash64("x")).checkpoint(eager=True)
-    sizes = [window * len(features), *hidden, 1]
-    params, history = mlp.fit(rows.select("x", "y", "split"), sizes, rounds, patience, 1, batch, lr,
-                              seed, 0.0, clip_norm)
+    rows = rows.checkpoint(eager=True)
+    params, history = mlp.fit(rows.select("x", "y", "split"), [], rounds, patience, 1, batch, lr, seed, 0.0, clip_norm,
+                              model.network.init_params(seed), model.network)
     model.params = params
-    model.meta = {"sizes": sizes, "rounds": len(history)}
-    pred = rows.withColumn("p", mlp.apply(params, F.col("x"), rows.sparkSession))
+    model.meta["rounds"] = len(history)
+    pred = rows.withColumn("p", mlp.apply(params, F.col("x"), rows.sparkSession, model.network))
     forecast = F.get(F.col("p"), 0) * F.lit(ts) + F.lit(tm)
     metrics = (pred.groupBy("split")
                .agg(F.count(F.lit(1)).alias("rows"),

@@ -26,7 +26,6 @@ from pitwall.sources.tables import write_table
 SERVING_STATES = ["lateral_g", "longitudinal_g", "sector_S1", "sector_S2", "sector_S3"]
 
 IMITATION_HIDDEN = (64, 64, 32)
-SEQUENCE_HIDDEN = (64, 32)
 
 
 def _model_dir(spark: SparkSession, source: str, name: str) -> str:
@@ -131,8 +130,7 @@ def load_sequence(spark: SparkSession, path: str) -> rg.SequenceModel:
 
 
 def _fit_sequence(spark: SparkSession, source: str):
-    model, metrics = rg.fit_sequence(sequence_data(spark, source), list(SEQUENCE_FEATURES), 10,
-                                     SEQUENCE_HIDDEN)
+    model, metrics = rg.fit_sequence(sequence_data(spark, source), list(SEQUENCE_FEATURES))
     path = _model_dir(spark, source, "sequence")
     save_sequence(spark, path, model)
     write_table(metrics, f"{path}/metrics")

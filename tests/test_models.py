@@ -186,3 +186,55 @@ def test_forest_of_one_car_number(spark, sf_small):
     report = models.isolation_forest_fit(spark, sf_small, driver=number.vehicle_number).collect()
     assert report and {r["rows"] for r in report} == {number["count"]}
     assert all(0 < r.anomaly_count <= 0.1 * number["count"] for r in report)
+
+
+def test_recurrent_gradients_are_those_of_the_loss():
+    from pitwall.operators.recurrent import Recurrent
+
+    network = Recurrent(3, (4, 5), (6,))
+    rng = np.random.default_rng(1)
+    params, x, y = network.init_params(2), rng.normal(size=(7, 5 * 3)), rng.normal(size=(7, 1))
+
+    def loss():
+        return float(((network.forward(params, x)[0] - y) ** 2).sum())
+
+    out, cache = network.forward(params, x)
+    for p, grad in zip(params, network.backward(params, cache, 2 * (out - y))):
+        assert p.shape == grad.shape
+        for at in rng.choice(p.size, min(p.size, 12), replace=False):
+            place = np.unravel_index(at, p.shape)
+            value = p[place]
+            p[place] = value + 1e-5
+            above = loss()
+            p[place] = value - 1e-5
+            below = loss()
+            p[place] = value
+            assert grad[place] == pytest.approx((above - below) / 2e-5, rel=1e-4, abs=1e-7)
+
+
+def test_recurrent_cell_with_known_weights():
+    from pitwall.operators.recurrent import Recurrent
+
+    network = Recurrent(1, (1,), ())
+    # all gates wide open, the cell adds up tanh(x); the output layer doubles
+    params = [np.array([[0.0, 0.0, 0.0, 1.0], [0.0] * 4]), np.array([50.0, 50.0, 50.0, 0.0]), np.array([[2.0]]), np.array([1.0])]
+    out = network.forward(params, np.array([[0.5, -0.2, 1.0]]))[0]
+    assert out[0, 0] == pytest.approx(2 * np.tanh(np.tanh(0.5) + np.tanh(-0.2) + np.tanh(1.0)) + 1)
+
+
+def test_equal_windows_are_fitted_in_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from pitwall.operators import regression as rg
+
+    # made-up windows: a parked car's equal ones, and rising ones whose next value follows from the window
+    rows = [("R", f"car{i % 9}", i % 5, i, [[0.0, 1.0]] * 4 if i % 2 else [[(i % 50 + k) / 50, 1.0] for k in range(4)]) for i in range(1500)]
+    data = (spark.createDataFrame(rows, "race_id string, vehicle_id string, lap int, target_ts int, window array<array<double>>")
+            .withColumn("target", F.expr("window[3][0] + (window[3][0] - window[2][0])")))
+    model, metrics = rg.fit_sequence(data, ["speed", "g"], 4, (8,), (8,), rounds=25, lr=1e-2)
+    found = {r.split: r for r in metrics.collect()}
+    assert found["validation"].mae < 0.3 * found["validation"].baseline_mae
+    spread = data.repartition(rg.train_partitions(data), "race_id", "vehicle_id", "lap", "target_ts").where("vehicle_id = 'car1'")
+    assert spread.select(F.spark_partition_id()).distinct().count() > 1
+    forecast = data.select(model.forecast(F.col("window"), spark).alias("f"), "target").where("f is not null")
+    assert forecast.count() == 1500
