@@ -85,14 +85,14 @@ def tokenizer_file(name: str) -> bytes:
 
 
 def packed(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Documents packed into sequences of 4096 tokens, with a checksum of each piece's ids."""
+    """Documents packed into sequences of 4096 tokens: each piece's place, its ids (little-endian unsigned 32-bit) and their checksum."""
     placed = packing.pack(documents, tokenizer_file(WORD_TOKENIZER).decode(), END_OF_DOCUMENT, SharedTables(spark))
-    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in as few sequences of 4096 tokens as best fit needs."""
-    return packed(spark, read(spark, folder, "documents"))
+    return packed(spark, read(spark, folder, "documents")).drop("ids")
 
 
 PIECE_MODEL = "piece_bpe_32k.model"

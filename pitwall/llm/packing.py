@@ -36,6 +36,16 @@ WORDS_AT_ONCE = 4000
 PIECES_TYPE = "doc_id long, piece int, start long, length long, ids binary, task int, place long"
 
 
+def lowered_words(text: bytes) -> list[bytes]:
+    """The text's words with ASCII letters in lower case, which only makes words equal that the tokenizer makes equal.
+
+    Words that may hold a special token stay as they are: its letters' case matters.
+    """
+    if b"<|" in text:
+        return [word if b"<|" in word else word.lower() for word in text.replace(b"\n", b" ").split(b" ")]
+    return text.lower().replace(b"\n", b" ").split(b" ")
+
+
 class WordEncoder:
     """Token ids of whole texts, made word by word.
 
@@ -59,8 +69,7 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         for a, b in ta.blocks(texts):
-            # lower-casing ASCII letters first only makes words equal that the tokenizer makes equal
-            split = [text.lower().replace(b"\n", b" ").split(b" ") for text in texts[a:b]]
+            split = [lowered_words(text) for text in texts[a:b]]
             new = {word for words in split for word in words} - self.known.keys()
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known.clear()

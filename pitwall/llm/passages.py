@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm import text_arrays as ta
-from pitwall.llm.tables import SharedTables
+from pitwall.llm.tables import SharedTables, unused
 
 SEED_WORDS = 5
 SEED_WINDOW = 12
@@ -325,10 +325,12 @@ def cut_repeated_passages(documents: DataFrame, tables: SharedTables) -> DataFra
     new text. A document that has no word left after a cut is dropped.
     """
     found = tables.store(shared_passages(documents, tables))
-    cuts = found.groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends")).withColumnsRenamed(
-        {"doc_id": "_id", "text_key": "_text_key"})
-    joined = documents.join(cuts, (documents["doc_id"] == F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_text_key")), "left")
-    changed = joined.withColumn("text", without(F.col("text"), F.col("_starts"), F.col("_ends"))).where("_id is null or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    key, text_key, starts, ends = (unused(name, documents.columns) for name in ("_id", "_text_key", "_starts", "_ends"))
+    cuts = (found.groupBy(F.col("doc_id").alias(key), F.col("text_key").alias(text_key))
+            .agg(F.collect_list("start").alias(starts), F.collect_list("end").alias(ends)))
+    joined = documents.join(cuts, (documents["doc_id"] == F.col(key)) & (F.xxhash64(documents["text"]) == F.col(text_key)), "left")
+    changed = (joined.withColumn("text", without(F.col("text"), F.col(starts), F.col(ends)))
+               .where(F.col(key).isNull() | F.col("text").rlike(WORD.pattern)))
     if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_id").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        changed = changed.withColumn("n_chars", F.when(F.col(key).isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return changed.select(*documents.columns)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import text_arrays as ta
 from pitwall.llm.components import connected_components
-from pitwall.llm.tables import SharedTables
+from pitwall.llm.tables import SharedTables, unused
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -186,10 +186,11 @@ def one_of_each_group(documents: DataFrame, tables: SharedTables, text: str = "t
 
     Rows with a null key are in no group; of those with equal texts one stays.
     """
-    marked = documents.withColumn("_text_hash", F.xxhash64(text))
-    groups = near_duplicate_groups(marked, tables, text, key, shingle_words, max_bits, carry=("_text_hash",))
-    alone = F.when(F.col("component").isNull(), F.col("_text_hash"))
-    kept = (groups.groupBy("component", alone.alias("alone")).agg(F.min(F.struct(F.col(key).alias("key"), "_text_hash")).alias("kept"))
-            .select(F.col("kept.key").alias("_kept_key"), F.col("kept._text_hash").alias("_kept_hash")))
-    chosen = marked.join(kept, marked[key].eqNullSafe(F.col("_kept_key")) & (F.col("_text_hash") == F.col("_kept_hash")), "left_semi")
-    return chosen.dropDuplicates([key, "_text_hash"]).select(*documents.columns)
+    hashed, kept_key, kept_hash = (unused(name, documents.columns) for name in ("_text_hash", "_kept_key", "_kept_hash"))
+    marked = documents.withColumn(hashed, F.xxhash64(text))
+    groups = near_duplicate_groups(marked, tables, text, key, shingle_words, max_bits, carry=(hashed,))
+    alone = F.when(F.col("component").isNull(), F.col(hashed))
+    kept = (groups.groupBy("component", alone.alias("alone")).agg(F.min(F.struct(F.col(key).alias("key"), F.col(hashed).alias("hash"))).alias("kept"))
+            .select(F.col("kept.key").alias(kept_key), F.col("kept.hash").alias(kept_hash)))
+    chosen = marked.join(kept, marked[key].eqNullSafe(F.col(kept_key)) & (F.col(hashed) == F.col(kept_hash)), "left_semi")
+    return chosen.dropDuplicates([key, hashed]).select(*documents.columns)

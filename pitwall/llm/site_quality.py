@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import text_arrays as ta
 from pitwall.llm.linear import fit_logistic, sigmoid
-from pitwall.llm.tables import SharedTables, bounded_sample
+from pitwall.llm.tables import SharedTables, bounded_sample, unused
 
 # Labelled texts of each class that the classifier is fitted on, at most about.
 TRAINING_TEXTS = 10_000
@@ -162,8 +162,9 @@ def keep_quality_documents(documents: DataFrame, labels: DataFrame, tables: Shar
     model = fit_quality(documents, labels)
     evidence = model.evidence(F.col("text"))
     seen = tables.store(documents.select(F.col(site).alias("site"), F.col(section).alias("section"), chance(evidence).alias("good")))
-    shifts = section_shifts(seen).select(F.col("site").alias("_site"), F.col("section").alias("_section"), F.col("shift").alias("_shift"))
     names = documents.columns
-    scored = documents.withColumn("_evidence", evidence)
-    return (scored.join(shifts, scored[site].eqNullSafe(F.col("_site")) & scored[section].eqNullSafe(F.col("_section")))
-            .where(chance(F.col("_evidence") + F.col("_shift")) >= MIN_QUALITY).select(*names))
+    its_site, its_section, shift, found = (unused(name, names) for name in ("_site", "_section", "_shift", "_evidence"))
+    shifts = section_shifts(seen).select(F.col("site").alias(its_site), F.col("section").alias(its_section), F.col("shift").alias(shift))
+    scored = documents.withColumn(found, evidence)
+    return (scored.join(shifts, scored[site].eqNullSafe(F.col(its_site)) & scored[section].eqNullSafe(F.col(its_section)))
+            .where(chance(F.col(found) + F.col(shift)) >= MIN_QUALITY).select(*names))

@@ -49,6 +49,13 @@ class SharedTables:
                 target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def unused(name: str, taken: list[str]) -> str:
+    """``name``, made longer until no column in ``taken`` has it."""
+    while name.lower() in map(str.lower, taken):
+        name += "_"
+    return name
+
+
 def hash_share(key: Column, salt: int = 0) -> Column:
     """A repeatable number from 0 to 1 for each key, to draw samples by."""
     return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(1 << 30)) / F.lit(float(1 << 30))

@@ -172,14 +172,15 @@ def choose_voters(votes: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray
 def fit_toxicity(documents: DataFrame, labels: DataFrame, texts_per_class: int = TRAINING_TEXTS) -> ToxicityModel:
     """Learn from labelled documents: ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1).
 
-    Rows without a document or a label are left out. Fitted on about
+    Rows without a document or a label are left out. Equal texts count once, as
+    toxic if more than half of their labels are. Fitted on about
     ``texts_per_class`` texts of each class, drawn by a hash of doc_id; without
     toxic examples only the plain insults vote.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
     drawn = bounded_sample(known, "doc_id", texts_per_class, by="toxic")
     # at most about twice texts_per_class rows of two numbers
-    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").dropDuplicates(["text"])
+    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("text").agg((F.avg("toxic") > 0.5).cast("int").alias("toxic"))
     counted = (sample.mapInArrow(count_terms, "term long, toxic long, texts long")
                .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")))
     candidates = (counted.where("toxic >= 3 and toxic > 0.8 * texts")

@@ -9,7 +9,9 @@ ones; a page that a rule fits keeps that rule's verdict.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,18 +55,28 @@ def canonical_address(url: Column) -> Column:
     return F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
+def whole_target(url: str, target: str) -> str | None:
+    """The address that a link on the page ``url`` leads to; null if either can't be read."""
+    try:
+        return urljoin(url, target)
+    except ValueError:
+        return None
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Alias links (a, b) of ``pages`` (url, html): to the canonical address, the canonical-link tag's and the refresh tag's.
 
-    Relative targets stay on the page's host.
+    Relative targets are resolved against the page's own address.
     """
+    def resolved(urls: pa.Array, targets: pa.Array) -> pa.Array:
+        return pa.array([whole_target(*pair) for pair in zip(urls.to_pylist(), targets.to_pylist())], pa.string())
+
+    known = pages.where(F.col("url").contains("://"))
     canonical = F.regexp_extract(F.regexp_extract("html", CANONICAL_TAG, 0), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract("html", REFRESH_TAG, 0), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    whole = lambda target: F.when(target.contains("://"), target).when(target.startswith("/"), F.concat(site, target))
-    return (pages.where(F.col("url").contains("://"))
-            .select(F.col("url").alias("a"), F.explode(F.array(F.col("url"), whole(canonical), whole(refresh))).alias("target"))
-            .where(F.col("target").isNotNull()).select("a", canonical_address(F.col("target")).alias("b")))
+    tagged = (known.select(F.col("url").alias("a"), F.explode(F.array(canonical, refresh)).alias("target")).where("target != ''")
+              .withColumn("target", F.arrow_udf(resolved, "string")("a", "target")).where(F.col("target").contains("://")))
+    return known.select(F.col("url").alias("a"), F.col("url").alias("target")).unionByName(tagged).select("a", canonical_address(F.col("target")).alias("b"))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], tables: SharedTables,

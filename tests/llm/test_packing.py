@@ -37,7 +37,7 @@ def one_by_one(lengths, capacity):
 
 
 def test_every_token_has_one_place(spark, definition):
-    odd = "It's ‘quoted’ don't İSTANBUL ΣΑΣ <|endoftext|>x\u00a0y\x1cz\tq\u2003w é\r\nA\u030a"
+    odd = "It's ‘quoted’ don't İSTANBUL ΣΑΣ <|endoftext|>x <|ENDOFTEXT|> Y<|Endoftext|>\u00a0y\x1cz\tq\u2003w é\r\nA\u030a"
     rows = odd_documents() + [document(100, odd), document(None, "no id")]
     capacity = 64
     packed = packing.pack(spark.createDataFrame(rows, SCHEMA).withColumn("length", F.lit("x")), definition, END, SharedTables(spark), capacity).collect()

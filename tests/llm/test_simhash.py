@@ -83,3 +83,13 @@ def test_a_text_that_shares_its_key_with_a_duplicate_stays(spark):
     frame = spark.createDataFrame([document(1, one), document(2, one), document(2, two)], SCHEMA)
     kept = simhash.one_of_each_group(frame, SharedTables(spark)).collect()
     assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, one), (2, two)]
+
+
+def test_columns_with_clashing_names_stay(spark):
+    from pitwall.llm import passages
+
+    names = ["_text_hash", "_Kept_key", "_id", "_starts"]
+    frame = spark.createDataFrame([(*r, *names) for r in odd_documents()], f"{SCHEMA}, {', '.join(n + ' string' for n in names)}")
+    for kept in (simhash.one_of_each_group(frame, SharedTables(spark)), passages.cut_repeated_passages(frame, SharedTables(spark))):
+        assert kept.columns == frame.columns
+        assert {tuple(r[n] for n in names) for r in kept.collect()} == {tuple(names)}

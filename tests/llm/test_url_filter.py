@@ -45,5 +45,15 @@ def test_aliases_share_a_block_unless_one_is_allowed(spark):
     assert found[2]["by_alias"] and not found[1]["by_alias"] and not found[7]["by_alias"]
 
 
+def test_relative_links_are_resolved(spark):
+    link = '<link rel="canonical" href="{}">'
+    cases = {"page": "site.info/a/page", "../b/page": "site.info/b/page", "//other.info/page": "other.info/page", "?id=3": "site.info/a/x?id=3",
+             "/page": "site.info/page", "http://[bad": None, "#top": None}
+    for target, address in cases.items():
+        # no rule decides the page's address; the one it links to has a blocked alias
+        rows = [(1, "http://site.info/a/x?old=1", link.format(target)), (2, f"http://{address or 'else.info'}", link.format("http://bad.org/")), (3, "http://bad.org/", "")]
+        assert judged(spark, rows)[1]["verdict"] == ("block" if address else "allow"), target
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == {}
