@@ -34,7 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's pieces and their places in sequences of 4096 tokens."""
+    """Each document's pieces with their token ids and their places in sequences of 4096 tokens."""
     return jobs.packed(spark, docs)
 
 
