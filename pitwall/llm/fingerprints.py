@@ -69,9 +69,7 @@ def combined(one: Column, other: Column, sign: int = 1) -> Column:
 
 def as_text(lanes: Column) -> Column:
     """A fingerprint vector in hexadecimal digits, eight for each lane."""
-    digits = [F.lpad(F.hex(lanes[i]), 8, "0") for i in range(EXACT_LANES)]
-    digits += [F.lpad(F.hex(lanes[i + EXACT_LANES].bitwiseAND(F.lit(LIKENESS_RANGE - 1))), 8, "0") for i in range(LIKENESS_LANES)]
-    return F.lower(F.concat(*digits))
+    return F.lower(F.array_join(F.transform(lanes, lambda x: F.lpad(F.hex(x.bitwiseAND(F.lit(LIKENESS_RANGE - 1))), 8, "0")), ""))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -81,10 +79,8 @@ def likeness(one: Column, other: Column) -> Column:
     """
     def product(a: Column, b: Column) -> Column:
         # as doubles: the sum of squares of large lanes doesn't fit a long
-        terms = [a[i + EXACT_LANES].cast("double") * b[i + EXACT_LANES] for i in range(LIKENESS_LANES)]
-        while len(terms) > 1:
-            terms = [sum(terms[i + 1 : i + 8], terms[i]) for i in range(0, len(terms), 8)]
-        return terms[0]
+        terms = F.zip_with(F.slice(a, EXACT_LANES + 1, LIKENESS_LANES), F.slice(b, EXACT_LANES + 1, LIKENESS_LANES), lambda x, y: x.cast("double") * y)
+        return F.aggregate(terms, F.lit(0.0), lambda total, x: total + x)
 
     share = 2.0 * product(one, other) / F.nullif(product(one, one) + product(other, other), F.lit(0.0))
     return F.when(one == other, 1.0).when(one.isNotNull() & other.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(share, F.lit(0.0)))))
@@ -142,9 +138,11 @@ def compare_with_edited(documents: DataFrame, tables: SharedTables) -> DataFrame
     rows = edited_texts(documents, tables)
     digests = rows.select(*keys, "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
                           F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
-    before = fingerprint_vectors(rows.select(*keys, "text"), *keys)
-    after = fingerprint_vectors(rows.select(*keys, F.col("edited").alias("text")), *keys).withColumnRenamed("lanes", "edited_lanes")
-    pairs = tables.store(digests.join(before, list(keys)).join(after, list(keys)).drop(*keys))
+    # both texts of a document go through one plan
+    sides = rows.select(*keys, F.posexplode(F.array("text", "edited")).alias("side", "text"))
+    vectors = tables.store(fingerprint_vectors(sides, *keys, "side"))
+    before, after = (vectors.where(F.col("side") == i).drop("side") for i in range(2))
+    pairs = tables.store(digests.join(before, list(keys)).join(after.withColumnRenamed("lanes", "edited_lanes"), list(keys)).drop(*keys))
     following = pairs.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("lanes").alias("next_lanes"))
     return (pairs.join(following, "next_id", "left")
             .select("doc_id", "n_chars", "edited_sha256", "lanes", "edited_lanes",
