@@ -141,8 +141,11 @@ def compare_with_edited(documents: DataFrame, tables: SharedTables) -> DataFrame
     # both texts of a document go through one plan
     sides = rows.select(*keys, F.posexplode(F.array("text", "edited")).alias("side", "text"))
     vectors = tables.store(fingerprint_vectors(sides, *keys, "side"))
+    tables.free_shuffles()
     before, after = (vectors.where(F.col("side") == i).drop("side") for i in range(2))
     pairs = tables.store(digests.join(before, list(keys)).join(after.withColumnRenamed("lanes", "edited_lanes"), list(keys)).drop(*keys))
+    tables.drop(vectors)
+    tables.free_shuffles()
     following = pairs.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("lanes").alias("next_lanes"))
     return (pairs.join(following, "next_id", "left")
             .select("doc_id", "n_chars", "edited_sha256", "lanes", "edited_lanes",

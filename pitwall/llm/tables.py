@@ -48,6 +48,13 @@ class SharedTables:
                 target = context._jvm.org.apache.hadoop.fs.Path(path)
                 target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
 
+    def free_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of finished steps now.
+
+        It does so once the driver's JVM has collected what referred to them, which may be long after.
+        """
+        self.spark.sparkContext._jvm.System.gc()
+
 
 def unused(name: str, taken: list[str]) -> str:
     """``name``, made longer until no column in ``taken`` has it."""
