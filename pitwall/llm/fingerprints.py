@@ -138,13 +138,10 @@ def compare_with_edited(documents: DataFrame, tables: SharedTables) -> DataFrame
     rows = edited_texts(documents, tables)
     digests = rows.select(*keys, "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
                           F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
-    # both texts of a document go through one plan
-    sides = rows.select(*keys, F.posexplode(F.array("text", "edited")).alias("side", "text"))
-    vectors = tables.store(fingerprint_vectors(sides, *keys, "side"))
-    tables.free_shuffles()
-    before, after = (vectors.where(F.col("side") == i).drop("side") for i in range(2))
-    pairs = tables.store(digests.join(before, list(keys)).join(after.withColumnRenamed("lanes", "edited_lanes"), list(keys)).drop(*keys))
-    tables.drop(vectors)
+    # two plans that read the same shuffled texts
+    before = fingerprint_vectors(rows.select(*keys, "text"), *keys)
+    after = fingerprint_vectors(rows.select(*keys, F.col("edited").alias("text")), *keys).withColumnRenamed("lanes", "edited_lanes")
+    pairs = tables.store(digests.join(before, list(keys)).join(after, list(keys)).drop(*keys))
     tables.free_shuffles()
     following = pairs.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("lanes").alias("next_lanes"))
     return (pairs.join(following, "next_id", "left")
