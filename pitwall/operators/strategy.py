@@ -161,6 +161,13 @@ def recent_transition_sample(transitions: DataFrame, pool_size: int = 10_000, ba
     return drawn
 
 
+def timed_laps(laps: DataFrame) -> DataFrame:
+    """Recorded laps with stints, their time in ``seconds`` and whether they were ``green`` throughout."""
+    facts = laps.groupBy("race_id", "NUMBER", "LAP_NUMBER").agg(F.min(parse_duration("LAP_TIME")).alias("seconds"),
+                                                                F.bool_and(F.col("FLAG_AT_FL") == "GF").alias("green"))
+    return with_stints(recorded_laps(laps)).join(facts, ["race_id", "NUMBER", "LAP_NUMBER"])
+
+
 def calibration(laps: DataFrame) -> DataFrame:
     """Each race's base lap time, tire wear per lap and pit stop loss, by least squares.
 
@@ -169,9 +176,7 @@ def calibration(laps: DataFrame) -> DataFrame:
     sums per car. A stop's loss is what a pitted lap took beyond its car's fitted time;
     the race's median counts. Estimates are null where no car has clean laps at two tire ages.
     """
-    facts = laps.groupBy("race_id", "NUMBER", "LAP_NUMBER").agg(F.min(parse_duration("LAP_TIME")).alias("seconds"),
-                                                                F.bool_and(F.col("FLAG_AT_FL") == "GF").alias("green"))
-    timed = with_stints(recorded_laps(laps)).join(facts, ["race_id", "NUMBER", "LAP_NUMBER"])
+    timed = timed_laps(laps)
     clean = F.col("seconds").isNotNull() & F.col("green") & ~F.col("pitted") & (F.col("LAP_NUMBER") > 1)
     age, seconds = F.when(clean, F.col("tire_age")), F.when(clean, F.col("seconds"))
     cars = timed.groupBy("race_id", "NUMBER").agg(
