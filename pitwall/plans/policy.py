@@ -1,7 +1,8 @@
 """Strategy policy jobs: offline fitting, scoring, value estimates and the objective.
 
-Fitting stores the policy and value parameters after every round in their
-own folder; a restarted fit resumes after the last complete round.
+Fitting stores the policy and value parameters and both optimisers after every
+round in their own folder; a restarted fit goes on after the last complete
+round as if it had not stopped.
 """
 
 from __future__ import annotations
@@ -99,6 +100,9 @@ def policy_fit(spark: SparkSession, source: str, rounds: int = 10, batch: int =
         store.save_params(spark, f"{base}/start/policy", policy)
         store.save_params(spark, f"{base}/start/value", value)
     opt_pi, opt_v = pl.Adam(policy), pl.Adam(value)
+    if done:
+        opt_pi.resume(store.load_params(spark, f"{last}/policy_optimiser"))
+        opt_v.resume(store.load_params(spark, f"{last}/value_optimiser"))
     for r in range(len(done) + 1, rounds + 1):
         sample = st.recent_transition_sample(data, batch=batch, seed=r).toPandas()
         if len(sample) < batch:
@@ -107,6 +111,8 @@ def policy_fit(spark: SparkSession, source: str, rounds: int = 10, batch: int =
         folder = f"{base}/round={r}"
         store.save_params(spark, f"{folder}/policy", policy)
         store.save_params(spark, f"{folder}/value", value)
+        store.save_params(spark, f"{folder}/policy_optimiser", opt_pi.state())
+        store.save_params(spark, f"{folder}/value_optimiser", opt_v.state())
         spark.createDataFrame([(r, len(sample), float(p_loss), float(v_loss), float(ratio))],
                               "round int, batch_rows long, policy_loss double, value_loss double, "
                               "mean_ratio double").coalesce(1).write.mode("overwrite").parquet(f"{folder}/metrics")

@@ -238,3 +238,25 @@ def test_equal_windows_are_fitted_in_several_tasks(spark):
     assert spread.select(F.spark_partition_id()).distinct().count() > 1
     forecast = data.select(model.forecast(F.col("window"), spark).alias("f"), "target").where("f is not null")
     assert forecast.count() == 1500
+
+
+def test_a_stopped_policy_fit_goes_on_as_if_it_had_not(spark, sf_small, tmp_path, monkeypatch):
+    import os
+
+    from pitwall.operators import mlp
+    from pitwall.plans import policy
+
+    # made-up first weights instead of fitted ones, the same for both fits
+    weights = mlp.init_params([6, 8, 2], 3)
+    monkeypatch.setattr(policy, "fit_policy_start", lambda data: [*weights, np.zeros((8, 2)), np.log([0.4, 0.5])])
+    monkeypatch.setattr(policy, "fit_value_start", lambda data: mlp.init_params([6, 8, 1], 4))
+    fits = []
+    for name, stops in (("whole", [3]), ("stopped", [1, 3])):
+        (tmp_path / name).mkdir()
+        os.symlink(os.path.join(sf_small, "policy_log.parquet"), tmp_path / name / "policy_log.parquet")
+        for rounds in stops:
+            report = policy.policy_fit(spark, str(tmp_path / name), rounds=rounds).orderBy("round").toPandas()
+        fits.append((report, policy.policy_model(spark, str(tmp_path / name))))
+    np.testing.assert_allclose(fits[0][0].to_numpy(float), fits[1][0].to_numpy(float), rtol=1e-7)
+    for one, other in zip(fits[0][1][0] + fits[0][1][1], fits[1][1][0] + fits[1][1][1]):
+        np.testing.assert_allclose(one, other, rtol=1e-7, atol=1e-12)
