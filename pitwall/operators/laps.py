@@ -139,3 +139,12 @@ def repaired_laps(readings: DataFrame, marks: DataFrame) -> DataFrame:
     source = F.when(F.col("marked_lap").isNotNull(), "marks").otherwise("none")
     return (distinct.where(known).withColumn("source", F.lit("reported"))
             .unionByName(lost.withColumns({"lap": F.col("marked_lap"), "source": source}).drop("marked_lap")))
+
+
+def sector_trend(laps: DataFrame) -> DataFrame:
+    """Per car and race, how many seconds each sector time rises per lap under green flag (least squares)."""
+    sectors = [f"S{i}_SECONDS" for i in (1, 2, 3)]
+    times = (F.min(F.when(~F.isnan(c), F.col(c))).alias(c) for c in sectors)
+    per_lap = laps.groupBy("race_id", "NUMBER", "LAP_NUMBER").agg(F.bool_and(F.col("FLAG_AT_FL") == "GF").alias("green"), *times)
+    slopes = (F.regr_slope(F.when(F.col("green"), F.col(c)), F.col("LAP_NUMBER")).alias(f"s{i}_slope") for i, c in enumerate(sectors, 1))
+    return per_lap.groupBy("race_id", "NUMBER").agg(F.count_if("green").alias("green_laps"), *slopes)

@@ -96,6 +96,19 @@ FROM readings r ASOF LEFT JOIN marks m
   ON r.race_id = m.race_id AND r.vehicle_id = m.vehicle_id AND r."timestamp" >= m.marked
 """
 
+# Slope of each sector time on the lap number over green laps (DuckDB).
+SECTOR_TIME_TREND_SQL = """
+WITH l AS (
+  SELECT race_id, NUMBER, LAP_NUMBER, bool_and(FLAG_AT_FL = 'GF') AS green,
+         min(S1_SECONDS) FILTER (NOT isnan(S1_SECONDS)) AS s1, min(S2_SECONDS) FILTER (NOT isnan(S2_SECONDS)) AS s2,
+         min(S3_SECONDS) FILTER (NOT isnan(S3_SECONDS)) AS s3
+  FROM lap_sections GROUP BY ALL
+)
+SELECT race_id, NUMBER, count(*) FILTER (green) AS green_laps, regr_slope(s1, LAP_NUMBER) FILTER (green) AS s1_slope,
+       regr_slope(s2, LAP_NUMBER) FILTER (green) AS s2_slope, regr_slope(s3, LAP_NUMBER) FILTER (green) AS s3_slope
+FROM l GROUP BY ALL
+"""
+
 REPAIR_COLUMNS = ["seq", "race_id", "vehicle_id", "timestamp", "reported_lap", "lap", "source"]
 RESULT_COLUMNS = ["race_id", "NUMBER", "STATUS", "LAPS", "CLASS", "fl_time_seconds", "rank"]
 LAP_COLUMNS = ["race_id", "NUMBER", "LAP_NUMBER", "LAP_TIME", "lap_seconds", "S1_SECONDS",
@@ -144,3 +157,8 @@ def lap_number_repair(spark: SparkSession, source: str) -> DataFrame:
     path = table_path(output_path(spark, source, "repaired_readings"), "telemetry_readings")
     write_partitioned(repaired, path)
     return read_written(spark, path, REPAIR_COLUMNS)
+
+
+def sector_time_trend(spark: SparkSession, source: str) -> DataFrame:
+    """How fast each car's sector times rise through a race, an indicator of tire wear."""
+    return lp.sector_trend(read_table(spark, source, "lap_sections"))

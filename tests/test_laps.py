@@ -126,3 +126,7 @@ def test_repaired_readings_can_be_ingested(spark, sf_tiny):
     lap_plans.lap_number_repair(spark, sf_tiny)
     wide = telemetry_plans.ingest_telemetry(spark, output_path(spark, sf_tiny, "repaired_readings"))
     assert wide.count() > 0 and wide.where("lap = 32768").isEmpty()
+
+
+def test_sector_time_trend(spark, sf_small):
+    assert_same_rows(lap_plans.sector_time_trend(spark, sf_small), duckdb_frame(lap_plans.SECTOR_TIME_TREND_SQL, sf_small), ["race_id", "NUMBER"])
