@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import datasets as ds
 from pitwall.operators import laps as lp
-from pitwall.operators import reshape as rs
-from pitwall.operators.features import driving_features as features_from_wide
 from pitwall.operators.impute import gap_fill
 from pitwall.operators.stats import approx_medians
-from pitwall.plans.telemetry import DRIVING_FEATURES_SQL, EXPERT_VEHICLES_SQL, features_of, readings
+from pitwall.plans.telemetry import DRIVING_FEATURES_SQL, EXPERT_VEHICLES_SQL, features_of
 from pitwall.schemas import ANOMALY_FEATURES, SEQUENCE_FEATURES
 from pitwall.session import output_path
+from pitwall.sources.models import exists
 from pitwall.sources.tables import read_table, read_written, write_partitioned, write_table
 
 
@@ -122,11 +121,12 @@ FROM filled
 SPLIT_COLUMNS = ["race_id", "vehicle_id", "lap", "rows", "split"]
 
 
-def features_and_experts(spark: SparkSession, source: str, n: int = 5):
-    wide = rs.ingest_telemetry(readings(spark, source))
-    feats = features_from_wide(wide)
-    experts = lp.expert_vehicles(wide, read_table(spark, source, "race_results"), n)
-    return feats, experts
+def stored_features(spark: SparkSession, source: str) -> DataFrame:
+    """Driving features of all readings, derived and stored at first use."""
+    path = output_path(spark, source, "training", "driving_features")
+    if not exists(spark, path):
+        write_partitioned(features_of(spark, source), path)
+    return spark.read.parquet(path)
 
 
 def write_manifest(spark: SparkSession, path: str, **entries) -> None:
@@ -149,7 +149,8 @@ def anomaly_dataset(spark: SparkSession, source: str, driver: int | None = None)
 
 def imitation_dataset(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
     """Expert state-action rows, stored with a manifest of experts and kept columns."""
-    return store_imitation_dataset(spark, source, *features_and_experts(spark, source, n), n)
+    feats = stored_features(spark, source)
+    return store_imitation_dataset(spark, source, feats, lp.expert_vehicles(feats, read_table(spark, source, "race_results"), n), n)
 
 
 def store_imitation_dataset(spark: SparkSession, source: str, feats: DataFrame, experts: DataFrame, n: int = 5) -> DataFrame:

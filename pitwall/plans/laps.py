@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import laps as lp
+from pitwall.operators import timing
 from pitwall.session import output_path
 from pitwall.sources.tables import read_table, read_written, table_path, write_partitioned, write_table
 
@@ -109,6 +110,46 @@ SELECT race_id, NUMBER, count(*) FILTER (green) AS green_laps, regr_slope(s1, LA
 FROM l GROUP BY ALL
 """
 
+# Lap times by timing marks beside those of the lap analysis (DuckDB).
+LAP_MARK_TIMES_SQL = f"""
+WITH m AS (
+  SELECT race_id, vehicle_number AS NUMBER, lap AS LAP_NUMBER, count(*) FILTER (meta_event = 'lap_start') AS starts,
+         count(*) FILTER (meta_event = 'lap_time') AS times, arg_min_null(value, mark_id) FILTER (meta_event = 'lap_time') AS ms,
+         epoch_us(arg_min_null("timestamp", mark_id) FILTER (meta_event = 'lap_time')) AS ended,
+         epoch_us(arg_min_null("timestamp", mark_id) FILTER (meta_event = 'lap_start')) AS started
+  FROM lap_marks GROUP BY ALL
+), s AS (SELECT race_id, NUMBER, LAP_NUMBER, min({LAP_SECONDS}) AS section_seconds FROM lap_sections GROUP BY ALL),
+b AS (
+  SELECT race_id, NUMBER, LAP_NUMBER, coalesce(starts, 0) AS start_marks, coalesce(times, 0) AS time_marks,
+         coalesce(ms / 1000.0::DOUBLE, (ended - started) / 1e6::DOUBLE) AS mark_seconds, section_seconds
+  FROM m FULL JOIN s USING (race_id, NUMBER, LAP_NUMBER)
+)
+SELECT *, start_marks = 0 OR time_marks = 0 AS missing_mark, start_marks > 1 OR time_marks > 1 AS repeated_mark,
+       round(mark_seconds - section_seconds, 3) AS difference_seconds, coalesce(mark_seconds, section_seconds) AS lap_seconds
+FROM b
+"""
+
+# Each lap against all crossings of the other cars, as if it ended with a pit stop (DuckDB).
+PIT_REJOIN_OUTLOOK_SQL = r"""
+WITH l AS (
+  SELECT race_id, NUMBER, LAP_NUMBER, epoch_us(min(HOUR)) AS crossed,
+         bool_or(coalesce(regexp_replace(PIT_TIME, '^\s+|\s+$', '', 'g') <> '', false)) AS pitted
+  FROM lap_sections GROUP BY ALL
+), q AS (SELECT *, crossed + 34000000 AS rejoined FROM l WHERE NOT pitted),
+p AS (
+  SELECT q.race_id, q.NUMBER, q.LAP_NUMBER, q.rejoined,
+         1 + count(*) FILTER (o.LAP_NUMBER = q.LAP_NUMBER AND o.crossed < q.crossed) AS position,
+         1 + count(*) FILTER (o.LAP_NUMBER = q.LAP_NUMBER AND o.crossed < q.rejoined) AS rejoin_position,
+         max({'at': o.crossed, 'car': -o.NUMBER}) FILTER (o.crossed <= q.rejoined) AS ahead,
+         min({'at': o.crossed, 'car': o.NUMBER}) FILTER (o.crossed > q.rejoined) AS behind
+  FROM q LEFT JOIN l o ON o.race_id = q.race_id AND o.NUMBER <> q.NUMBER GROUP BY ALL
+)
+SELECT race_id, NUMBER, LAP_NUMBER, make_timestamp(rejoined) AS rejoin_at, position, rejoin_position, rejoin_position - position AS places_lost,
+       -ahead.car AS car_ahead, (rejoined - ahead.at) / 1e6::DOUBLE AS gap_ahead_seconds,
+       behind.car AS car_behind, (behind.at - rejoined) / 1e6::DOUBLE AS gap_behind_seconds
+FROM p
+"""
+
 REPAIR_COLUMNS = ["seq", "race_id", "vehicle_id", "timestamp", "reported_lap", "lap", "source"]
 RESULT_COLUMNS = ["race_id", "NUMBER", "STATUS", "LAPS", "CLASS", "fl_time_seconds", "rank"]
 LAP_COLUMNS = ["race_id", "NUMBER", "LAP_NUMBER", "LAP_TIME", "lap_seconds", "S1_SECONDS",
@@ -162,3 +203,13 @@ def lap_number_repair(spark: SparkSession, source: str) -> DataFrame:
 def sector_time_trend(spark: SparkSession, source: str) -> DataFrame:
     """How fast each car's sector times rise through a race, an indicator of tire wear."""
     return lp.sector_trend(read_table(spark, source, "lap_sections"))
+
+
+def lap_mark_times(spark: SparkSession, source: str) -> DataFrame:
+    """Every car's lap times by timing marks, reconciled with the lap analysis."""
+    return timing.mark_times(read_table(spark, source, "lap_marks"), read_table(spark, source, "lap_sections"))
+
+
+def pit_rejoin_outlook(spark: SparkSession, source: str) -> DataFrame:
+    """Places that a pit stop after each lap would have cost, and the cars just ahead and behind."""
+    return timing.rejoin_outlook(read_table(spark, source, "lap_sections"))

@@ -298,15 +298,19 @@ def ordered_position(rows: DataFrame, keys: list[str], bucket: str = "minute") -
             .drop("_bucket", "_off"))
 
 
+def score_blocks(scored: DataFrame, keys: list[str], block: int = 50) -> DataFrame:
+    """Mean score (``consistency``) of each ``block`` consecutive rows in (ts, seq) order, numbered from 1; the last may be shorter."""
+    return (ordered_position(scored.select(*keys, "ts", "seq", "score"), keys)
+            .groupBy(*keys, (F.floor(F.col("_pos") / F.lit(block)) + 1).alias("block"))
+            .agg(F.count("*").alias("rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.avg("score").alias("consistency")))
+
+
 def fatigue_report(scored: DataFrame, block: int = 50, q: float = 0.1, rate_limit: float = 0.15) -> DataFrame:
     """Per (race, vehicle): anomaly count and rate, mean score, its interpolated percentile,
     fatigue flag, and consistency over consecutive blocks of ``block`` rows in (ts, seq) order."""
     keys = ["race_id", "vehicle_id"]
-    blocks = (ordered_position(scored.select(*keys, "ts", "seq", "score"), keys)
-              .withColumn("_block", F.floor(F.col("_pos") / F.lit(block)))
-              .groupBy(*keys, "_block").agg(F.avg("score").alias("_m"))
-              .groupBy(*keys).agg(F.avg("_m").alias("overall_consistency"),
-                                  F.stddev_pop("_m").alias("consistency_std")))
+    blocks = (score_blocks(scored, keys, block).groupBy(*keys)
+              .agg(F.avg("consistency").alias("overall_consistency"), F.stddev_pop("consistency").alias("consistency_std")))
     per = (scored.groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("rows"),
                 F.count_if(F.col("prediction") == -1).alias("n_anomalies"),
@@ -322,6 +326,13 @@ def fatigue_report(scored: DataFrame, block: int = 50, q: float = 0.1, rate_limi
                     "threshold", "is_fatigue", "overall_consistency", "consistency_std", "recommendation"))
 
 
+def consistency_blocks(spark: SparkSession, source: str) -> DataFrame:
+    """How steadily each vehicle is driven through a race: the mean score of every 50 rows, higher is steadier."""
+    scored = fr.score_rows(forest_model(spark, source), anomaly_data(spark, source))
+    # the scores are read for the rows' numbers and for their means
+    return score_blocks(scored.select("race_id", "vehicle_id", "ts", "seq", "score").checkpoint(eager=True), ["race_id", "vehicle_id"])
+
+
 def driver_fatigue_report(spark: SparkSession, source: str) -> DataFrame:
     """Fatigue, consistency and rest advice per vehicle and race from the stored forest's scores."""
     forest = forest_model(spark, source)

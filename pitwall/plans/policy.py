@@ -42,10 +42,10 @@ def fit_value_start(data: DataFrame, hidden=HIDDEN, rounds: int = 30, seed: int
     m, s = data.agg(F.avg("return"), F.stddev_pop("return")).first()
     m = float(m or 0.0)
     s = float(s) if s else 1.0
-    rows = data.select(F.col("state").alias("x"),
+    rows = data.repartition(train_partitions(data), "transition_id").select(
+                       F.col("state").alias("x"),
                        F.array((F.col("return") - F.lit(m)) / F.lit(s)).alias("y"),
                        F.lit("train").alias("split"))
-    rows = rows.repartition(train_partitions(rows), F.xxhash64("x"))
     params, _ = mlp.fit(rows, [6, *hidden, 1], rounds=rounds, patience=10, batch=64, seed=seed)
     params = [p.copy() for p in params]
     params[-2] = params[-2] * s
@@ -61,11 +61,11 @@ def fit_policy_start(data: DataFrame, hidden=HIDDEN, rounds: int = 20, seed: int
     starts at the spread of the logged actions around that mean. Clipped-ratio
     updates are only sound close to the policy that logged the data.
     """
-    rows = data.select(F.col("state").alias("x"),
+    rows = data.repartition(train_partitions(data), "transition_id").select(
+                       F.col("state").alias("x"),
                        F.transform("action", lambda a: F.atanh(F.least(F.greatest(a, F.lit(-0.995)),
                                                                         F.lit(0.995)))).alias("y"),
                        F.lit("train").alias("split"))
-    rows = rows.repartition(train_partitions(rows), F.xxhash64("x"))
     params, _ = mlp.fit(rows, [6, *hidden, 2], rounds=rounds, patience=10, batch=64, seed=seed)
     mean = F.transform(mlp.apply(params, F.col("state"), data.sparkSession), lambda z: F.tanh(z))
     spread = data.select(*[F.get(F.col("action"), i) - F.get(mean, i) for i in range(2)]).toDF("e0", "e1")

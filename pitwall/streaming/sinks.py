@@ -41,14 +41,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(f"{path}/batch={batch_id}")
 
 
+def read_numbered_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All written micro-batches of ``path`` as one table, with the column ``batch``."""
+    return spark.read.option("basePath", path).parquet(f"{path}/batch=*")
+
+
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All written micro-batches of ``path`` as one table (the batch column dropped)."""
     if not exists_any(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", path).parquet(f"{path}/batch=*")
-    return df.drop("batch")
+    return read_numbered_batches(spark, path).drop("batch")
 
 
 def exists_any(spark: SparkSession, path: str) -> bool:
