@@ -168,16 +168,21 @@ def timed_laps(laps: DataFrame) -> DataFrame:
     return with_stints(recorded_laps(laps)).join(facts, ["race_id", "NUMBER", "LAP_NUMBER"])
 
 
+def clean_lap() -> Column:
+    """True for timed laps under green flag without a stop, but for the first of a race."""
+    return F.col("seconds").isNotNull() & F.col("green") & ~F.col("pitted") & (F.col("LAP_NUMBER") > 1)
+
+
 def calibration(laps: DataFrame) -> DataFrame:
     """Each race's base lap time, tire wear per lap and pit stop loss, by least squares.
 
-    Clean laps (timed, green flag, no stop, not the first) of a race share one slope
+    Clean laps of a race share one slope
     of lap time on tire age, and each car has its own intercept. The slope needs only
     sums per car. A stop's loss is what a pitted lap took beyond its car's fitted time;
     the race's median counts. Estimates are null where no car has clean laps at two tire ages.
     """
     timed = timed_laps(laps)
-    clean = F.col("seconds").isNotNull() & F.col("green") & ~F.col("pitted") & (F.col("LAP_NUMBER") > 1)
+    clean = clean_lap()
     age, seconds = F.when(clean, F.col("tire_age")), F.when(clean, F.col("seconds"))
     cars = timed.groupBy("race_id", "NUMBER").agg(
         F.count(age).alias("n"), F.avg(age).alias("mean_age"), F.avg(seconds).alias("mean_seconds"),

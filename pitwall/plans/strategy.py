@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.operators import pace
 from pitwall.operators import strategy as st
 from pitwall.plans.laps import LAP_SECONDS
 from pitwall.sources.tables import read_table
@@ -190,3 +191,8 @@ def recent_transition_sample(spark: SparkSession, source: str, seed: int = 42) -
 def strategy_calibration(spark: SparkSession, source: str) -> DataFrame:
     """Each race's measured base lap time, tire wear per lap and pit stop loss."""
     return st.calibration(read_table(spark, source, "lap_sections"))
+
+
+def season_pace_rating(spark: SparkSession, source: str) -> DataFrame:
+    """Every driver's pace over the season, comparable between drivers who never met."""
+    return pace.season_pace(pace.driven_races(read_table(spark, source, "lap_sections"), read_table(spark, source, "lap_marks")))
