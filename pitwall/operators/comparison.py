@@ -1,4 +1,4 @@
-"""Comparison of cars within a race: driving against the experts, and sensors against the other cars."""
+"""Comparison of cars within a race: driving against the experts, laps against the fastest, and sensors against the other cars."""
 
 from __future__ import annotations
 
@@ -74,3 +74,39 @@ def sensor_distances(wide: DataFrame, channels: list[str] = CHANNELS) -> DataFra
     return (totals.join(distances, car, "left").join(others, car, "left")
             .select(*car, "readings", "other_readings", F.when(compared, F.col("distance")).alias("distance"),
                     F.when(compared, F.col("median") - F.col("others_median")).alias("median_shift")))
+
+
+def lap_deltas(features: DataFrame, marks: DataFrame, step: int = 5) -> DataFrame:
+    """How long each lap took to every ``step`` percent of the track, and what it lost there against the race's fastest lap.
+
+    A lap runs from its ``lap_start`` mark to its ``lap_time`` mark; of repeated marks the
+    first counts. The time at which it reaches a percentage lies between two readings
+    and is interpolated. Laps without both marks or without readings between are left out.
+    """
+    lap = [*CAR, "lap"]
+
+    def marked(event: str):
+        return F.min_by(F.unix_micros("timestamp"), F.when(F.col("meta_event") == event, F.col("mark_id")))
+
+    bounds = marks.groupBy(*lap).agg(marked("lap_start").alias("start"), marked("lap_time").alias("end")).where("start < end")
+    read = (features.where("lap_progress > 0 and lap_progress < 1").join(bounds, lap).withColumn("at", F.unix_micros("ts"))
+            .where("start < at and at < end").select(*lap, "seq", (F.col("at") - F.col("start")).alias("time"), F.col("lap_progress").alias("progress")))
+    ends = F.explode(F.array(F.struct(F.lit(0).cast("long").alias("time"), F.lit(0.0).alias("progress")),
+                             F.struct((F.col("end") - F.col("start")).alias("time"), F.lit(1.0).alias("progress"))))
+    points = read.unionByName(bounds.join(read.select(*lap).distinct(), lap, "left_semi").select(*lap, ends.alias("e")).select(*lap, "e.*"), True)
+
+    order = Window.partitionBy(*lap).orderBy("time", "seq")
+    so_far = F.max("progress").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    percents = F.array(*(F.lit(p) for p in range(step, 101, step)))
+    reached = F.filter(percents, lambda p: (p / 100 > F.col("so_far")) & (p / 100 <= F.col("progress")))
+    share = (F.col("percent") / 100 - F.col("progress_before")) / (F.col("progress") - F.col("progress_before"))
+    times = (points.withColumns({"so_far": so_far, "time_before": F.lag("time").over(order), "progress_before": F.lag("progress").over(order)})
+             .withColumn("percent", F.explode(reached))
+             .select(*lap, "percent", ((F.col("time_before") + share * (F.col("time") - F.col("time_before"))) / 1_000_000).alias("elapsed_seconds")))
+    fastest = (times.where("percent = 100").groupBy("race_id").agg(F.min(F.struct("elapsed_seconds", "vehicle_id", "lap")).alias("f"))
+               .select("race_id", "f.vehicle_id", "f.lap"))
+    benchmark = times.join(fastest, lap, "left_semi").select("race_id", "percent", F.col("elapsed_seconds").alias("best"))
+    delta = F.col("elapsed_seconds") - F.col("best")
+    before = F.lag("delta_seconds", 1, 0.0).over(Window.partitionBy(*lap).orderBy("percent"))
+    return (times.join(benchmark, ["race_id", "percent"]).withColumn("delta_seconds", delta)
+            .select(*lap, "percent", "elapsed_seconds", "delta_seconds", (F.col("delta_seconds") - before).alias("lost_seconds")))

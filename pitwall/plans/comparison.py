@@ -48,6 +48,35 @@ SELECT race_id, vehicle_id, channel, readings, other_readings, distance, median_
 FROM cars JOIN m USING (race_id, vehicle_id, channel) LEFT JOIN d USING (race_id, vehicle_id, channel)
 """
 
+# The first reading at or beyond each percentage of each lap, and the one before it (DuckDB).
+LAP_DELTA_TRACE_SQL = f"""
+WITH b AS (
+  SELECT race_id, vehicle_id, lap, epoch_us(arg_min("timestamp", mark_id) FILTER (meta_event = 'lap_start')) AS started,
+         epoch_us(arg_min("timestamp", mark_id) FILTER (meta_event = 'lap_time')) AS ended
+  FROM lap_marks GROUP BY ALL
+), r AS (
+  SELECT race_id, vehicle_id, lap, epoch_us(ts) - started AS t, seq, lap_progress AS progress FROM ({DRIVING_FEATURES_SQL}) JOIN b USING (race_id, vehicle_id, lap)
+  WHERE epoch_us(ts) > started AND epoch_us(ts) < ended AND lap_progress > 0 AND lap_progress < 1
+), p AS (
+  SELECT * FROM r UNION ALL
+  SELECT race_id, vehicle_id, lap, unnest([0, ended - started]), -1, unnest([0.0::DOUBLE, 1.0::DOUBLE]) FROM b SEMI JOIN r USING (race_id, vehicle_id, lap)
+), o AS (
+  SELECT *, lag(t) OVER w AS t0, lag(progress) OVER w AS progress0, row_number() OVER w AS n
+  FROM p WINDOW w AS (PARTITION BY race_id, vehicle_id, lap ORDER BY t, seq)
+), e AS (
+  SELECT race_id, vehicle_id, lap, percent, (t0 + (percent / 100.0::DOUBLE - progress0) / (progress - progress0) * (t - t0)) / 1e6::DOUBLE AS elapsed_seconds
+  FROM o JOIN (SELECT unnest(range(5, 101, 5)) AS percent) ON progress >= percent / 100.0::DOUBLE
+  QUALIFY row_number() OVER (PARTITION BY race_id, vehicle_id, lap, percent ORDER BY n) = 1
+), f AS (
+  SELECT race_id, vehicle_id, lap FROM e WHERE percent = 100
+  QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY elapsed_seconds, vehicle_id, lap) = 1
+), d AS (
+  SELECT e.*, e.elapsed_seconds - x.elapsed_seconds AS delta_seconds
+  FROM e JOIN (SELECT e.* FROM e SEMI JOIN f USING (race_id, vehicle_id, lap)) x USING (race_id, percent)
+)
+SELECT *, delta_seconds - lag(delta_seconds, 1, 0) OVER (PARTITION BY race_id, vehicle_id, lap ORDER BY percent) AS lost_seconds FROM d
+"""
+
 
 def driver_coaching_trace(spark: SparkSession, source: str) -> DataFrame:
     """Where on the track each driver's speed, throttle, braking and steering differ from the race's experts."""
@@ -58,3 +87,8 @@ def driver_coaching_trace(spark: SparkSession, source: str) -> DataFrame:
 def sensor_fault_check(spark: SparkSession, source: str) -> DataFrame:
     """Cars whose sensors read differently from the other cars of the same race."""
     return cp.sensor_distances(wide_telemetry(spark, source))
+
+
+def lap_delta_trace(spark: SparkSession, source: str) -> DataFrame:
+    """Where on the track every lap lost or gained time against the fastest lap of its race."""
+    return cp.lap_deltas(stored_features(spark, source), read_table(spark, source, "lap_marks"))
