@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.reshape import READING_COLUMNS
+from pitwall.session import freed_shuffles
 from pitwall.sources.tables import path_exists
 
 SEQ_BLOCK = 1_000_000
@@ -27,21 +28,24 @@ def with_block(df: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int,
                 block: int = SEQ_BLOCK) -> dict:
     """Upsert ``batch`` into the store at ``store`` as batch ``batch_id``; returns the counts."""
-    rows = with_block(batch.select(*READING_COLUMNS).dropDuplicates(["seq"]), block)
-    rows = rows.checkpoint(eager=True)
-    total = rows.count()
-    if total and path_exists(spark, store):
-        lo, hi = rows.agg(F.min("seq_block"), F.max("seq_block")).first()
-        existing = (spark.read.parquet(store)
-                    .where(F.col("seq_block").between(lo, hi) & (F.col("batch_id") != F.lit(batch_id)))
-                    .select("seq_block", "seq"))
-        new = rows.join(existing, ["seq_block", "seq"], "left_anti")
-    else:
-        new = rows
-    new = new.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
-    inserted = new.count()
-    (new.hint("rebalance", "seq_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("seq_block", "batch_id").parquet(store))
+    # by both keys, so that the join with the stored ones needs no other shuffle of whole readings
+    keys = ["seq_block", "seq"]
+    seqs = with_block(batch.select("seq"), block).distinct()
+    new = with_block(batch.select(*READING_COLUMNS), block).dropDuplicates(keys)
+    total, lo, hi = seqs.agg(F.count(F.lit(1)), F.min("seq_block"), F.max("seq_block")).first()
+    inserted = total
+    with freed_shuffles(spark):
+        if total and path_exists(spark, store):
+            existing = (spark.read.parquet(store)
+                        .where(F.col("seq_block").between(lo, hi) & (F.col("batch_id") != F.lit(batch_id)))
+                        .select(*keys))
+            new = new.join(existing, keys, "left_anti")
+            # counted by their numbers alone, so that no copy of the batch is stored
+            inserted = seqs.join(existing, keys, "left_anti").count()
+        # only this batch's partitions are replaced, and those are not read
+        (new.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "seq_block")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("seq_block", "batch_id").parquet(store))
     counts = {"inserted": inserted, "skipped": total - inserted}
     (spark.createDataFrame([(batch_id, inserted, total - inserted)], "batch_id long, inserted long, skipped long")
      .coalesce(1).write.mode("overwrite").parquet(f"{store}_log/batch={batch_id}"))
