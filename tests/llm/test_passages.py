@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from corpus import SCHEMA, document, odd_documents, words
 
 from pitwall.llm import passages
@@ -125,3 +127,15 @@ def test_every_shared_run_of_sixteen_words_keeps_a_seed():
         one, two = (np.concatenate([rng.integers(1, 1 << 62, 30, dtype=np.uint64), shared, rng.integers(1, 1 << 62, 9, dtype=np.uint64)]) for _ in range(2))
         kept = [set(k[passages.lowest_in_window(k, np.zeros(len(k), np.int64))].tolist()) for k in (one, two)]
         assert kept[0] & kept[1] & set(shared.tolist())
+
+
+def test_seeds_travel_packed(spark):
+    rows, _ = planted(random.Random(9))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [r[0] for r in rows], "text": [r[1] for r in rows]})
+    packs = pa.Table.from_batches(passages.seeds(4)(iter([batch])))
+    assert len(packs) <= 8
+    found = pa.concat_tables(passages.matched(packs.filter(pa.compute.equal(packs["range"], k))) for k in range(4))
+    rest = found.filter(pa.compute.is_null(found["first_id"]))
+    # the passage is in fourteen documents, whose seeds are common in so small a batch
+    assert set(rest["doc_id"].to_pylist()) == set(range(3, 40, 3))
+    assert set(found.filter(pa.compute.is_null(found["doc_id"]))["first_id"].to_pylist()) >= {0}
