@@ -62,3 +62,21 @@ def test_score_bounds_hold_every_score():
 def test_without_rows_there_are_no_negatives(spark):
     frame = spark.createDataFrame([], SCHEMA)
     assert hn.hard_negatives(frame, F.col("vec_id") % 10 == 0, SharedTables(spark)).count() == 0
+
+
+def test_a_task_returns_only_the_best_of_all_its_blocks():
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    # lengths whose products fit floats, doubles and only integers
+    for scale in (1, 1 << 14, 1 << 26):
+        units, labels = rng.integers(-9, 10, (3000, 4)) * scale, rng.integers(0, 3, 3000)
+        angles = hn.angles_to(units, np.eye(4)[:2])
+        blocks = [hn.Block(*(x[i:i + 100].tobytes() for x in (np.arange(3000), labels, units, angles))) for i in range(0, 3000, 100)]
+        anchors, scores = blocks[3], units[300:400] @ units.T
+        found = hn.best_of_label(anchors, blocks, 4)
+        best = {(i, j): scores[i - 300, j] for i in range(300, 400) for j in
+                sorted(np.flatnonzero((labels == labels[i]) & (np.arange(3000) != i)).tolist(), key=lambda j: (-scores[i - 300, j], j))[:4]}
+        assert dict(zip(zip(*map(np.ndarray.tolist, found[:2])), found[2])) == best and len(found[0]) == 400
+        below = hn.best_below(anchors, blocks, found, 5, (80, 100))
+        assert np.unique(np.stack(below[:2]), axis=1, return_counts=True)[1].max() == 5
