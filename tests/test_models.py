@@ -212,6 +212,19 @@ def test_recurrent_gradients_are_those_of_the_loss():
             assert grad[place] == pytest.approx((above - below) / 2e-5, rel=1e-4, abs=1e-7)
 
 
+def test_recurrent_fit_stays_in_single_precision():
+    from pitwall.operators.recurrent import Recurrent
+
+    network = Recurrent(3, (4, 5), (6,))
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(90, 15)).astype(np.float32), rng.normal(size=(90, 1)).astype(np.float32)
+    params = [p.astype(network.precision) for p in network.init_params(2)]
+    out, cache = network.forward(params, x)
+    fitted, _, error = mlp.local_adam(params, x, y, 1, 90, 1e-3, 1, network=network)
+    assert {a.dtype for a in [out, *network.backward(params, cache, out - y), *fitted]} == {np.dtype(np.float32)}
+    assert error == pytest.approx(mlp.squared_error(network, params, x, y), rel=1e-4)
+
+
 def test_recurrent_cell_with_known_weights():
     from pitwall.operators.recurrent import Recurrent
 
