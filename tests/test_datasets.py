@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from frames import assert_same_rows, duckdb_frame
 
+from pitwall.operators.impute import gap_fill
 from pitwall.plans import datasets as dp
+from pitwall.plans import telemetry
+from pitwall.schemas import ANOMALY_FEATURES
 
 SERIES = ["race_id", "vehicle_id", "lap"]
 
@@ -108,3 +111,19 @@ def test_exact_median_matches_numpy(spark):
         stats.READ_LIMIT = old
     assert got["a"] == float(np.median(vals))
     assert got["b"] == float(np.median([v for i, v in enumerate(vals) if i % 2]))
+
+
+def test_gap_fill_sorts_each_series_once(spark, sf_small):
+    """All columns are filled in the order of the rolling features, so a task holds its rows once."""
+    filled = gap_fill(dp.features_of(spark, sf_small), ANOMALY_FEATURES)
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
+def test_series_are_spread_over_more_tasks_as_the_readings_grow(spark, sf_small, monkeypatch):
+    expected = dp.sequence_dataset(spark, sf_small).toPandas()
+    monkeypatch.setattr(telemetry, "TASK_BYTES", 20_000)
+    tasks = telemetry.series_tasks(spark, sf_small)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert telemetry.features_of(spark, sf_small).rdd.getNumPartitions() == tasks
+    assert_same_rows(dp.sequence_dataset(spark, sf_small), expected, SERIES + ["target_ts"])
