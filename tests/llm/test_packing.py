@@ -92,3 +92,31 @@ def test_forgotten_words_are_encoded_again(definition, monkeypatch):
     encoder = packing.WordEncoder(definition)
     again = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
     assert again == [encoder.tokenizer.encode(t.decode(), add_special_tokens=False).ids for t in texts]
+
+
+def test_a_frequent_word_is_encoded_once(definition, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 40)
+    encoder, given = packing.WordEncoder(definition), []
+
+    class Listening:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer, encoder.lowered = Listening(encoder.tokenizer), Listening(Tokenizer.from_str(definition))
+    for i in range(30):
+        list(encoder.encode([" ".join(["often", *(f"rare{i}x{k}" for k in range(12))]).encode()]))
+    assert " ".join(given).split().count("often") == 1
+
+
+def test_words_encoded_together_keep_their_own_ids(definition):
+    # made up for the test: characters that normalization changes or combines, and the word that lies between others
+    odd = ["~", "a~b", "~~", "KÅ", "İx", "ẞ", "́e", "é", "ÉTÉ", "x y", "\x85", "<|endoftext|>", "<|ENDOFTEXT|>", "ΣΑΣ", "你好"]
+    tokenizer = Tokenizer.from_str(definition)
+    for words in (odd, odd[3:], odd[8:9] + ["", "plain", "it's", "50%"], *([word, "next"] for word in odd)):
+        text = " ".join(words)
+        ids = b"".join(packing.WordEncoder(definition).encode([text.encode()]))
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
